@@ -10,13 +10,17 @@ from ..functions.contigs import normalize_contig
 
 
 def distinct_reads(alignments: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``read_id``: repeated records are exact copies, so any copy serves.
+    """One row per read: repeated records are exact copies, so any copy serves.
 
-    Only the named columns travel through the shuffle, which is hashed on
-    ``read_id`` and so spreads evenly whatever the sample or contig skew.
+    When ``sample_id`` is among the columns it joins ``read_id`` in the key.
+    Copies share their sample, so the result is the same, but a filter on the
+    sample can then pass through the de-duplication down to the Parquet scan.
+    Only the named columns travel through the shuffle, which is hashed on the
+    read id and so spreads evenly whatever the sample or contig skew.
     """
     cols = ["read_id"] + [c for c in columns if c != "read_id"]
-    return alignments.select(*cols).dropDuplicates(["read_id"])
+    key = ["sample_id", "read_id"] if "sample_id" in cols else ["read_id"]
+    return alignments.select(*cols).dropDuplicates(key)
 
 
 def usable_reads(alignments: DataFrame, mask: int = DEPTH_FLAG_MASK) -> DataFrame:

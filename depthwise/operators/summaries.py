@@ -49,7 +49,8 @@ def low_covered_gene_regions(genes: DataFrame, regions: DataFrame, ratio: float)
     kept = (per_gene.join(gene_lengths(genes), GENE_KEYS)
             .where(F.col("lowLength") >= F.col("geneLength") * F.lit(float(ratio)))
             .select(*GENE_KEYS))
-    return frags.join(kept, GENE_KEYS, "left_semi")
+    return (frags.join(kept, GENE_KEYS, "left_semi")
+            .select("contigName", "start", "end", "strand", "geneId"))
 
 
 def gene_summary(genes: DataFrame, regions: DataFrame) -> DataFrame:
