@@ -103,10 +103,13 @@ def merge_adjacent(intervals: DataFrame, keys, bin_width: int = SCAN_BIN_WIDTH)
     joined = rows.join(carry, on=[*keys, "_bin"])
     is_break = F.when(F.col("_rn") == 1, F.col("_first_break")).otherwise(
         F.col("_prev_end") + 1 != F.col("start"))
+    # Order by the row number, not by (start, end): equal rows must keep the
+    # order in which their break flags were computed.
+    by_row = Window.partitionBy(*keys, "_bin").orderBy("_rn")
     joined = joined.withColumn("_region", F.greatest(
         F.col("_carry"),
         F.max(F.when(is_break, F.col("_rid"))).over(
-            in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+            by_row.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     return (joined.groupBy(*keys, "_region")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"))
             .drop("_region"))

@@ -103,10 +103,9 @@ def exon_lengths(exons: DataFrame) -> DataFrame:
                                         F.max(interval_length()).alias("exonLength"))
 
 
-def exon_summary(exons: DataFrame, regions: DataFrame) -> DataFrame:
+def exon_summary_from_fragments(fragments: DataFrame, exons: DataFrame) -> DataFrame:
     """Per transcript and exon with a fragment: covered share of the exon length."""
-    frags = exon_fragments(exons, regions)
-    covered = frags.groupBy("transcriptId", "exonId", "contigName", "strand").agg(
+    covered = fragments.groupBy("transcriptId", "exonId", "contigName", "strand").agg(
         F.sum(interval_length()).alias("covered"))
     return (covered.join(exon_lengths(exons), "exonId")
             .select(F.col("contigName").alias("chromosome"), "strand",
@@ -115,6 +114,11 @@ def exon_summary(exons: DataFrame, regions: DataFrame) -> DataFrame:
                     F.try_divide(F.col("covered").cast("double"), F.col("exonLength")).alias("exon_coverage")))
 
 
+def exon_summary(exons: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per transcript and exon with a fragment: covered share of the exon length."""
+    return exon_summary_from_fragments(exon_fragments(exons, regions), exons)
+
+
 # ---------------------------------------------------------------- baits
 
 def bait_fragments(baits: DataFrame, regions: DataFrame) -> DataFrame:

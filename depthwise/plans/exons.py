@@ -26,8 +26,12 @@ _EXON_FRAGMENTS = """exon_frag AS (
   FROM exons e JOIN common_high c ON c.contigName = e.contigName
    AND e."start" <= c."end" AND c."start" <= e."end")"""
 
-EXON_FRAGMENTS_SQL = R.with_ctes(R.common_high(HIGH_THRESHOLD) + [R.EXONS, _EXON_FRAGMENTS],
-                                 "SELECT * FROM exon_frag")
+
+def exon_fragments_sql(threshold: int = HIGH_THRESHOLD) -> str:
+    return R.with_ctes(R.common_high(threshold) + [R.EXONS, _EXON_FRAGMENTS], "SELECT * FROM exon_frag")
+
+
+EXON_FRAGMENTS_SQL = exon_fragments_sql()
 
 
 def entirely_covered_exons(spark: SparkSession, folder: str, threshold: int = HIGH_THRESHOLD,
@@ -49,10 +53,10 @@ def entirely_covered_exons_reference(spark: SparkSession, folder: str,
     return entirely_covered_exons(spark, folder, threshold, reference_grouping=True)
 
 
-def _entire_sql(distinct: bool) -> str:
+def entirely_covered_exons_sql(distinct: bool = True, threshold: int = HIGH_THRESHOLD) -> str:
     src = ('(SELECT DISTINCT exonId, contigName, strand, "start", "end" FROM exon_frag)'
            if distinct else "exon_frag")
-    return R.with_ctes(R.common_high(HIGH_THRESHOLD) + [R.EXONS, _EXON_FRAGMENTS], f"""
+    return R.with_ctes(R.common_high(threshold) + [R.EXONS, _EXON_FRAGMENTS], f"""
 SELECT s.exonId, s.contigName, s.strand, s."start", s."end", s.intervalLength, c.coverageLength
 FROM (SELECT exonId, contigName, strand, min(exonStart) AS "start", max(exonEnd) AS "end",
              CAST(max(exonEnd - exonStart) AS INTEGER) AS intervalLength
@@ -62,8 +66,8 @@ JOIN (SELECT exonId, contigName, strand, CAST(sum("end" - "start") AS BIGINT) AS
 WHERE s.intervalLength = c.coverageLength""")
 
 
-ENTIRELY_COVERED_EXONS_SQL = _entire_sql(True)
-ENTIRELY_COVERED_EXONS_REFERENCE_SQL = _entire_sql(False)
+ENTIRELY_COVERED_EXONS_SQL = entirely_covered_exons_sql(True)
+ENTIRELY_COVERED_EXONS_REFERENCE_SQL = entirely_covered_exons_sql(False)
 
 
 def exon_coverage_summary(spark: SparkSession, folder: str, threshold: int = HIGH_THRESHOLD) -> DataFrame:
@@ -72,7 +76,8 @@ def exon_coverage_summary(spark: SparkSession, folder: str, threshold: int = HIG
     return S.exon_summary(A.gtf_exons(t.gtf_records), common_high(t, threshold))
 
 
-EXON_COVERAGE_SUMMARY_SQL = R.with_ctes(R.common_high(HIGH_THRESHOLD) + [R.EXONS, _EXON_FRAGMENTS], """
+def exon_coverage_summary_sql(threshold: int = HIGH_THRESHOLD) -> str:
+    return R.with_ctes(R.common_high(threshold) + [R.EXONS, _EXON_FRAGMENTS], """
 SELECT f.contigName AS chromosome, f.strand, l.geneId AS gene, f.exonId AS exon, f.transcriptId AS transcript,
        CAST(f.covered AS DOUBLE) / NULLIF(l.exonLength, 0) AS exon_coverage
 FROM (SELECT transcriptId, exonId, contigName, strand, sum("end" - "start") AS covered
@@ -81,6 +86,9 @@ JOIN (SELECT exonId, min(geneId) AS geneId, max("end" - "start") AS exonLength F
   USING (exonId)""")
 
 
+EXON_COVERAGE_SUMMARY_SQL = exon_coverage_summary_sql()
+
+
 def exon_coverage_by_sample(spark: SparkSession, folder: str, threshold: int = HIGH_THRESHOLD) -> DataFrame:
     """Per sample and exon, the share of the exon with depth above the threshold."""
     t = tables(spark, folder)
@@ -95,7 +103,8 @@ def exon_coverage_by_sample(spark: SparkSession, folder: str, threshold: int = H
                     (F.col("high_positions") / F.col("exon_positions")).alias("share")))
 
 
-EXON_COVERAGE_BY_SAMPLE_SQL = R.with_ctes(R.COVERAGE + [R.high_merged(HIGH_THRESHOLD), R.EXONS, """dex AS (
+def exon_coverage_by_sample_sql(threshold: int = HIGH_THRESHOLD) -> str:
+    return R.with_ctes(R.COVERAGE + [R.high_merged(threshold), R.EXONS, """dex AS (
   SELECT DISTINCT exonId, contigName, strand, "start", "end" FROM exons)"""], """
 SELECT x.sample_id, x.exonId, x.contigName, x.strand, x.high_positions,
        CAST(z.n AS INTEGER) AS exon_positions, CAST(x.high_positions AS DOUBLE) / z.n AS share
@@ -105,3 +114,6 @@ FROM (SELECT h.sample_id, e.exonId, e.contigName, e.strand,
        AND e."start" <= h."end" AND h."start" <= e."end" GROUP BY ALL) x
 JOIN (SELECT exonId, contigName, strand, max("end" - "start" + 1) AS n FROM dex GROUP BY ALL) z
   USING (exonId, contigName, strand)""")
+
+
+EXON_COVERAGE_BY_SAMPLE_SQL = exon_coverage_by_sample_sql()

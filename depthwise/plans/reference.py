@@ -71,12 +71,18 @@ BLOCKS = """blocks AS (
 
 
 def merged(name: str, source: str, keys: str) -> str:
-    """CTE merging rows of ``source`` where the previous row's end + 1 = start."""
+    """CTE merging rows of ``source`` where the previous row's end + 1 = start.
+
+    One row number fixes the order of equal rows for both the comparison with
+    the previous row and the running count of breaks.
+    """
     return f"""{name} AS (
   SELECT {keys}, CAST(min("start") AS INTEGER) AS "start", CAST(max("end") AS INTEGER) AS "end"
-  FROM (SELECT *, sum(brk) OVER (PARTITION BY {keys} ORDER BY "start", "end" ROWS UNBOUNDED PRECEDING) AS isl
-        FROM (SELECT *, CASE WHEN lag("end") OVER (PARTITION BY {keys} ORDER BY "start", "end") + 1 = "start"
-                             THEN 0 ELSE 1 END AS brk FROM {source}))
+  FROM (SELECT *, sum(brk) OVER (PARTITION BY {keys} ORDER BY rn ROWS UNBOUNDED PRECEDING) AS isl
+        FROM (SELECT *, CASE WHEN lag("end") OVER (PARTITION BY {keys} ORDER BY rn) + 1 = "start"
+                             THEN 0 ELSE 1 END AS brk
+              FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY "start", "end") AS rn
+                    FROM {source})))
   GROUP BY {keys}, isl)"""
 
 

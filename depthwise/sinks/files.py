@@ -11,6 +11,7 @@ replace or delete an existing destination.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,20 +68,63 @@ def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file
     return path
 
 
-def write_regions_by_strand(regions: DataFrame, path_for_strand: dict, merge: bool = True,
-                            single_file: bool = True) -> dict:
-    """One region file per strand, e.g. ``{'+': '.../pos', '-': '.../neg'}``.
+def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=None,
+                      expected=(), merge: bool = True) -> list[str]:
+    """Write one region file per value of ``set_col`` (per sample, per strand, ...).
 
-    The input is persisted once so that both files read it from one computation.
+    All sets are written by one job: rows are merged per set and contig,
+    hash-partitioned on the set and sorted inside each task, so every set
+    lands in a single sorted part file of its own partition folder.  Those
+    files are then moved to ``out_dir/<file_for(value)>`` (the value itself by
+    default); only file metadata passes through the driver.  Names listed in
+    ``expected`` get an empty file when their set has no rows.
     """
-    cached = regions.select("contigName", "start", "end", "strand").persist()
-    try:
-        written = {}
-        for strand, path in path_for_strand.items():
-            written[strand] = write_regions(cached.where(F.col("strand") == strand), path, merge, single_file)
-        return written
-    finally:
-        cached.unpersist()
+    file_for = file_for or (lambda v: v)
+    r = regions.select(set_col, "contigName", "start", "end")
+    if merge:
+        r = merge_adjacent(r, [set_col, "contigName"])
+    spark = regions.sparkSession
+    _, out_path = _fs_path(spark, out_dir)
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    (r.repartition(set_col).sortWithinPartitions(set_col, "contigName", "start", "end")
+     .write.mode("errorifexists").partitionBy(set_col)
+     .option("sep", "\t").option("header", "false").csv(staging))
+    jvm = spark._jvm
+    sfs, staging_path = _fs_path(spark, staging)
+    written = []
+    for status in sfs.listStatus(staging_path):
+        name = status.getPath().getName()
+        if not status.isDirectory() or not name.startswith(set_col + "="):
+            continue
+        value = unquote(name[len(set_col) + 1:])
+        parts = [s.getPath() for s in sfs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file for {value!r}, found {len(parts)}")
+        dest = jvm.org.apache.hadoop.fs.Path(out_path, file_for(value))
+        if sfs.exists(dest):
+            raise FileExistsError(str(dest))
+        if not sfs.rename(parts[0], dest):
+            raise RuntimeError(f"could not move {parts[0]} to {dest}")
+        written.append(str(dest))
+    sfs.delete(staging_path, True)
+    present = {p.rsplit("/", 1)[-1] for p in written}
+    for name in expected:
+        if name not in present:
+            dest = jvm.org.apache.hadoop.fs.Path(out_path, name)
+            if sfs.exists(dest):
+                raise FileExistsError(str(dest))
+            sfs.create(dest, False).close()
+            written.append(str(dest))
+    return sorted(written)
+
+
+def write_regions_by_strand(regions: DataFrame, out_dir: str, name_for_strand: dict,
+                            merge: bool = True) -> list[str]:
+    """One region file per strand, e.g. ``{'+': 'x_pos', '-': 'x_neg'}``; other strands are dropped."""
+    named = regions.where(F.col("strand").isin(list(name_for_strand)))
+    mapping = F.create_map(*[x for k, v in name_for_strand.items() for x in (F.lit(k), F.lit(v))])
+    named = named.withColumn("_file", mapping[F.col("strand")])
+    return write_region_sets(named, "_file", out_dir, expected=list(name_for_strand.values()), merge=merge)
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = True) -> str:
