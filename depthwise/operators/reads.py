@@ -12,15 +12,15 @@ from ..functions.contigs import normalize_contig
 def distinct_reads(alignments: DataFrame, *columns: str) -> DataFrame:
     """One row per read: repeated records are exact copies, so any copy serves.
 
-    When ``sample_id`` is among the columns it joins ``read_id`` in the key.
-    Copies share their sample, so the result is the same, but a filter on the
-    sample can then pass through the de-duplication down to the Parquet scan.
-    Only the named columns travel through the shuffle, which is hashed on the
-    read id and so spreads evenly whatever the sample or contig skew.
+    Copies of a read are equal in every column, so the distinct rows of the
+    projected columns are exactly one row per ``read_id``.  This plans as a
+    hash aggregate on grouping keys only (map-side combined, no sort), and
+    it lets a filter on ``sample_id`` pass through to the Parquet scan.  The
+    shuffle is hashed on the read and so spreads evenly whatever the sample
+    or contig skew.
     """
     cols = ["read_id"] + [c for c in columns if c != "read_id"]
-    key = ["sample_id", "read_id"] if "sample_id" in cols else ["read_id"]
-    return alignments.select(*cols).dropDuplicates(key)
+    return alignments.select(*cols).distinct()
 
 
 def usable_reads(alignments: DataFrame, mask: int = DEPTH_FLAG_MASK) -> DataFrame:

@@ -28,7 +28,24 @@ _ROW_BITS = 1 << 32
 
 
 def _bin(col: str, width: int):
-    return F.floor(F.col(col) / F.lit(width))
+    # Never null (rows without a position are filtered before), so the join on
+    # the bin adds no inferred null filter to one side only; both sides of the
+    # join then share one plan below it and Spark reuses its shuffle output.
+    return F.coalesce(F.floor(F.col(col) / F.lit(width)), F.lit(0).cast("long"))
+
+
+def _not_null(df: DataFrame, cols) -> DataFrame:
+    """Rows with all ``cols`` present.
+
+    The joins below would infer these conditions anyway and push them into
+    one side only; stating them before the plan branches keeps both sides of
+    each self-join identical, so Spark computes the shared input once and
+    reuses its shuffle output.
+    """
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def depth_blocks(events: DataFrame, keys, bin_width: int = SCAN_BIN_WIDTH) -> DataFrame:
@@ -40,7 +57,7 @@ def depth_blocks(events: DataFrame, keys, bin_width: int = SCAN_BIN_WIDTH) -> Da
     in between included.  Depth outside that range is 0 and gets no row.
     """
     keys = list(keys)
-    ev = events.withColumn("_bin", _bin("pos", bin_width))
+    ev = _not_null(events, [*keys, "pos"]).withColumn("_bin", _bin("pos", bin_width))
     per_bin = ev.groupBy(*keys, "_bin").agg(F.sum("delta").alias("_bin_delta"),
                                            F.min("pos").alias("_bin_first"))
     over_bins = Window.partitionBy(*keys).orderBy("_bin")
@@ -75,8 +92,7 @@ def merge_adjacent(intervals: DataFrame, keys, bin_width: int = SCAN_BIN_WIDTH)
     Output: ``keys..., start, end``, one row per region.
     """
     keys = list(keys)
-    rows = (intervals.select(*keys, "start", "end")
-            .where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    rows = (_not_null(intervals.select(*keys, "start", "end"), [*keys, "start", "end"])
             .withColumn("_bin", _bin("start", bin_width)))
     in_bin = Window.partitionBy(*keys, "_bin").orderBy("start", "end")
     rows = (rows
