@@ -104,20 +104,25 @@ def test_medium_tables(spark, data_dir, name):
 
 
 HIGH = 20  # a high threshold the medium tables reach in every sample
-
-
-@pytest.mark.parametrize("fn,sql", [
-    (exons.exon_fragments, exons.exon_fragments_sql(HIGH)),
-    (exons.entirely_covered_exons, exons.entirely_covered_exons_sql(True, HIGH)),
-    (exons.entirely_covered_exons_reference, exons.entirely_covered_exons_sql(False, HIGH)),
-    (exons.exon_coverage_summary, exons.exon_coverage_summary_sql(HIGH)),
-    (exons.exon_coverage_by_sample, exons.exon_coverage_by_sample_sql(HIGH)),
-    (baits.high_covered_baits, baits.high_covered_baits_sql(HIGH)),
-    (baits.entirely_covered_baits_by_sample, baits.entirely_covered_baits_by_sample_sql(HIGH)),
-], ids=lambda x: getattr(x, "__name__", "sql"))
-def test_high_depth_queries(spark, data_dir, fn, sql):
+# Whole exons lie inside one common high run only at a lower depth: at this
+# threshold the medium tables hold exons entirely covered in every sample,
+# and more of them when a shared exon counts once than once per transcript.
+WHOLE_EXON_HIGH = 5
+
+
+@pytest.mark.parametrize("fn,sql,threshold", [
+    (exons.exon_fragments, exons.exon_fragments_sql(HIGH), HIGH),
+    (exons.entirely_covered_exons, exons.entirely_covered_exons_sql(True, WHOLE_EXON_HIGH), WHOLE_EXON_HIGH),
+    (exons.entirely_covered_exons_reference, exons.entirely_covered_exons_sql(False, WHOLE_EXON_HIGH),
+     WHOLE_EXON_HIGH),
+    (exons.exon_coverage_summary, exons.exon_coverage_summary_sql(HIGH), HIGH),
+    (exons.exon_coverage_by_sample, exons.exon_coverage_by_sample_sql(HIGH), HIGH),
+    (baits.high_covered_baits, baits.high_covered_baits_sql(HIGH), HIGH),
+    (baits.entirely_covered_baits_by_sample, baits.entirely_covered_baits_by_sample_sql(HIGH), HIGH),
+], ids=lambda x: getattr(x, "__name__", str(x) if isinstance(x, int) else "sql"))
+def test_high_depth_queries(spark, data_dir, fn, sql, threshold):
     folder = os.path.join(data_dir, "sf0.01")
-    df = fn(spark, folder, threshold=HIGH)
+    df = fn(spark, folder, threshold=threshold)
     assert df.count() > 0
     assert_same(df, sql, folder)
 
