@@ -15,7 +15,7 @@ from ..operators.reads import aligned_blocks as _aligned_blocks
 from ..operators.reads import depth_events as _depth_events
 from ..operators.reads import usable_reads
 from ..operators.summaries import every_sample, sample_list
-from . import reference as R
+from . import statements as R
 from .common import HIGH_THRESHOLD, LOW_THRESHOLD, blocks, high_merged, low_merged, tables
 
 WINDOW_LENGTH = 500

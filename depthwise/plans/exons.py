@@ -9,7 +9,7 @@ from ..functions.contigs import positions
 from ..operators import summaries as S
 from ..operators.overlap import overlap_join
 from ..sources import annotation as A
-from . import reference as R
+from . import statements as R
 from .common import HIGH_THRESHOLD, common_high, high_merged, tables
 
 
@@ -35,22 +35,22 @@ EXON_FRAGMENTS_SQL = exon_fragments_sql()
 
 
 def entirely_covered_exons(spark: SparkSession, folder: str, threshold: int = HIGH_THRESHOLD,
-                           reference_grouping: bool = False) -> DataFrame:
+                           per_transcript: bool = False) -> DataFrame:
     """Exons whose whole length has depth above the threshold in every sample.
 
     Fragments are made distinct per exon first, so an exon listed under
-    several transcripts is judged once.  ``reference_grouping`` instead sums
+    several transcripts is judged once.  ``per_transcript`` instead sums
     every fragment row, so such an exon's fragments count once per transcript.
     """
     frags = exon_fragments(spark, folder, threshold)
-    return (S.entirely_covered(frags, S.EXON_KEYS, distinct_fragments=not reference_grouping)
+    return (S.entirely_covered(frags, S.EXON_KEYS, distinct_fragments=not per_transcript)
             .select(*S.EXON_KEYS, "start", "end", "intervalLength", "coverageLength"))
 
 
-def entirely_covered_exons_reference(spark: SparkSession, folder: str,
-                                     threshold: int = HIGH_THRESHOLD) -> DataFrame:
+def entirely_covered_exons_per_transcript(spark: SparkSession, folder: str,
+                                          threshold: int = HIGH_THRESHOLD) -> DataFrame:
     """Entirely covered exons counting a shared exon's fragments once per transcript."""
-    return entirely_covered_exons(spark, folder, threshold, reference_grouping=True)
+    return entirely_covered_exons(spark, folder, threshold, per_transcript=True)
 
 
 def entirely_covered_exons_sql(distinct: bool = True, threshold: int = HIGH_THRESHOLD) -> str:
@@ -67,7 +67,7 @@ WHERE s.intervalLength = c.coverageLength""")
 
 
 ENTIRELY_COVERED_EXONS_SQL = entirely_covered_exons_sql(True)
-ENTIRELY_COVERED_EXONS_REFERENCE_SQL = entirely_covered_exons_sql(False)
+ENTIRELY_COVERED_EXONS_PER_TRANSCRIPT_SQL = entirely_covered_exons_sql(False)
 
 
 def exon_coverage_summary(spark: SparkSession, folder: str, threshold: int = HIGH_THRESHOLD) -> DataFrame:

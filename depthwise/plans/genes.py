@@ -9,7 +9,7 @@ from ..functions.contigs import interval_length, positions
 from ..operators import summaries as S
 from ..operators.overlap import overlap_join
 from ..sources import annotation as A
-from . import reference as R
+from . import statements as R
 from .common import LOW_THRESHOLD, blocks, common_low, low_merged, tables
 
 LOW_GENE_RATIO = 0.6

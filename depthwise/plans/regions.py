@@ -10,7 +10,7 @@ from ..operators.regions import common_regions, pairwise_common, recurrent_regio
 from ..operators.scan import merge_adjacent
 from ..operators.summaries import regions_in_genes
 from ..sources import annotation as A
-from . import reference as R
+from . import statements as R
 from .annotation import LOW_SCORE, LOW_SCORE_TILES_CTE, low_score_regions
 from .common import (HIGH_THRESHOLD, LOW_THRESHOLD, common_high, common_low, low_merged,
                      sample_count, tables)

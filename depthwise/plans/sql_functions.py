@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..operators.coverage import coverage_blocks
 from ..sinks.files import write_table
-from . import reference as R
+from . import statements as R
 from .common import tables
 
 COVERAGE_FUNCTION_BODY = """

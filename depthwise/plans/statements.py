@@ -1,4 +1,4 @@
-"""Building blocks of the plain-SQL reference queries.
+"""Building blocks of the plain-SQL statements the queries are tested against.
 
 Each query module keeps, beside its Spark code, a constant with the same
 result written as ordinary SQL (DuckDB dialect) over the raw tables

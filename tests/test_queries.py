@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depthwise.plans import annotation, baits, coverage, exons, genes, reads, regions, sql_functions
-from depthwise.plans import reference as R
+from depthwise.plans import statements as R
 
 from .helpers import assert_same, duck
 
@@ -60,8 +60,8 @@ CASES = {
     "gene_mean_depth": (genes.gene_mean_depth, genes.GENE_MEAN_DEPTH_SQL),
     "exon_fragments": (exons.exon_fragments, exons.EXON_FRAGMENTS_SQL),
     "entirely_covered_exons": (exons.entirely_covered_exons, exons.ENTIRELY_COVERED_EXONS_SQL),
-    "entirely_covered_exons_reference": (exons.entirely_covered_exons_reference,
-                                         exons.ENTIRELY_COVERED_EXONS_REFERENCE_SQL),
+    "entirely_covered_exons_per_transcript": (exons.entirely_covered_exons_per_transcript,
+                                         exons.ENTIRELY_COVERED_EXONS_PER_TRANSCRIPT_SQL),
     "exon_coverage_summary": (exons.exon_coverage_summary, exons.EXON_COVERAGE_SUMMARY_SQL),
     "exon_coverage_by_sample": (exons.exon_coverage_by_sample, exons.EXON_COVERAGE_BY_SAMPLE_SQL),
     "high_covered_baits": (baits.high_covered_baits, baits.HIGH_COVERED_BAITS_SQL),
@@ -113,7 +113,7 @@ WHOLE_EXON_HIGH = 5
 @pytest.mark.parametrize("fn,sql,threshold", [
     (exons.exon_fragments, exons.exon_fragments_sql(HIGH), HIGH),
     (exons.entirely_covered_exons, exons.entirely_covered_exons_sql(True, WHOLE_EXON_HIGH), WHOLE_EXON_HIGH),
-    (exons.entirely_covered_exons_reference, exons.entirely_covered_exons_sql(False, WHOLE_EXON_HIGH),
+    (exons.entirely_covered_exons_per_transcript, exons.entirely_covered_exons_sql(False, WHOLE_EXON_HIGH),
      WHOLE_EXON_HIGH),
     (exons.exon_coverage_summary, exons.exon_coverage_summary_sql(HIGH), HIGH),
     (exons.exon_coverage_by_sample, exons.exon_coverage_by_sample_sql(HIGH), HIGH),
