@@ -39,10 +39,17 @@ def high_merged(t: Tables, threshold=HIGH_THRESHOLD, depth: DataFrame | None = N
 
 
 def common_low(t: Tables, threshold=LOW_THRESHOLD) -> DataFrame:
-    """Maximal runs of positions with depth below the threshold in every sample."""
-    return common_regions(low_merged(t, threshold), sample_count(t.alignments))
+    """Maximal runs of positions with depth below the threshold in every sample.
+
+    The samples are counted per position straight from the low blocks: one
+    sample's blocks are disjoint, and where two of them touch, the end of one
+    and the start of the next cancel out in the position events.  The count,
+    and so its runs, equals the one over the merged regions, without the
+    merge's shuffles.
+    """
+    return common_regions(low_blocks(blocks(t), threshold), sample_count(t.alignments))
 
 
 def common_high(t: Tables, threshold=HIGH_THRESHOLD) -> DataFrame:
-    """Maximal runs of positions with depth above the threshold in every sample."""
-    return common_regions(high_merged(t, threshold), sample_count(t.alignments))
+    """Maximal runs of positions with depth above the threshold in every sample (see ``common_low``)."""
+    return common_regions(high_blocks(blocks(t), threshold), sample_count(t.alignments))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.coverage import low_blocks
 from ..operators.overlap import overlap_join
 from ..operators.regions import common_regions, pairwise_common, recurrent_regions
 from ..operators.scan import merge_adjacent
@@ -12,7 +13,7 @@ from ..operators.summaries import regions_in_genes
 from ..sources import annotation as A
 from . import statements as R
 from .annotation import LOW_SCORE, LOW_SCORE_TILES_CTE, low_score_regions
-from .common import (HIGH_THRESHOLD, LOW_THRESHOLD, common_high, common_low, low_merged,
+from .common import (HIGH_THRESHOLD, LOW_THRESHOLD, blocks, common_high, common_low, low_merged,
                      sample_count, tables)
 
 MIN_OVERLAP = 10
@@ -60,7 +61,8 @@ WHERE (SELECT count(DISTINCT sample_id) FROM alignments) >= 2""")
 def recurrent_low_regions(spark: SparkSession, folder: str, threshold: int = LOW_THRESHOLD,
                           min_samples: int = 2) -> DataFrame:
     """Runs where depth is low in at least ``min_samples`` samples, with the count."""
-    return recurrent_regions(low_merged(tables(spark, folder), threshold), min_samples)
+    # Counted from the low blocks, as in common_low: equal to counting merged regions.
+    return recurrent_regions(low_blocks(blocks(tables(spark, folder)), threshold), min_samples)
 
 
 RECURRENT_LOW_REGIONS_SQL = R.with_ctes(R.COVERAGE + [R.low_merged(LOW_THRESHOLD), """rec_ev AS (
@@ -90,7 +92,9 @@ def subject_pairs(alignments: DataFrame, samples: DataFrame) -> DataFrame:
 def subject_pair_low_overlap(spark: SparkSession, folder: str, threshold: int = LOW_THRESHOLD) -> DataFrame:
     """For each two samples of one subject, the regions low in both."""
     t = tables(spark, folder)
-    return pairwise_common(low_merged(t, threshold), subject_pairs(t.alignments, t.samples))
+    # Low blocks instead of merged regions, as in common_low: the runs are the same.
+    low = low_blocks(blocks(t), threshold).select("sample_id", "contigName", "start", "end")
+    return pairwise_common(low, subject_pairs(t.alignments, t.samples))
 
 
 SUBJECT_PAIR_LOW_OVERLAP_SQL = R.with_ctes(R.COVERAGE + [R.low_merged(LOW_THRESHOLD), """pairs AS (
