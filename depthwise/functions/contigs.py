@@ -19,13 +19,16 @@ def normalize_contig(name) -> Column:
     return F.when(c.startswith("chr"), c).otherwise(F.concat(F.lit("chr"), c))
 
 
-def interval_length(start="start", end="end") -> Column:
+def interval_length(start="start", end="end", closed: bool = False) -> Column:
     """Length of an interval as the summaries count it: ``end - start``.
 
     Bounds are closed, so this is one less than the number of positions; the
-    summaries keep that convention on purpose (a one-base overlap has length 0).
+    summaries keep that convention by default (a one-base overlap has length
+    0, and each cut between two touching pieces loses one).  ``closed=True``
+    counts positions instead, ``end - start + 1``.
     """
-    return _col(end) - _col(start)
+    length = _col(end) - _col(start)
+    return length + F.lit(1) if closed else length
 
 
 def positions(start="start", end="end") -> Column:

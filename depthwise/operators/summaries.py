@@ -21,12 +21,16 @@ def regions_in_genes(genes: DataFrame, regions: DataFrame) -> DataFrame:
     return overlap_join(g, r).select("contigName", "start", "end", "strand", "geneId")
 
 
-def gene_lengths(genes: DataFrame) -> DataFrame:
-    """Per ``(contigName, strand, geneId)``: the longest ``end - start`` of its rows."""
-    return genes.groupBy(*GENE_KEYS).agg(F.max(interval_length()).alias("geneLength"))
+def gene_lengths(genes: DataFrame, closed: bool = False) -> DataFrame:
+    """Per ``(contigName, strand, geneId)``: the longest ``end - start`` of its rows.
+
+    ``closed=True``, here and in the summaries below, counts lengths as
+    positions (``end - start + 1``) instead.
+    """
+    return genes.groupBy(*GENE_KEYS).agg(F.max(interval_length(closed=closed)).alias("geneLength"))
 
 
-def gene_low_coverage(genes: DataFrame, regions: DataFrame) -> DataFrame:
+def gene_low_coverage(genes: DataFrame, regions: DataFrame, closed: bool = False) -> DataFrame:
     """Per gene with at least one fragment: length, low length and the sorted fragments.
 
     ``lowLength`` sums ``end - start`` of the fragments (a one-base fragment
@@ -36,28 +40,29 @@ def gene_low_coverage(genes: DataFrame, regions: DataFrame) -> DataFrame:
     """
     frags = regions_in_genes(genes, regions)
     per_gene = frags.groupBy(*GENE_KEYS).agg(
-        F.sum(interval_length()).alias("lowLength"),
+        F.sum(interval_length(closed=closed)).alias("lowLength"),
         F.array_sort(F.collect_list(F.struct("contigName", "start", "end"))).alias("regions"))
-    return (per_gene.join(gene_lengths(genes), GENE_KEYS)
+    return (per_gene.join(gene_lengths(genes, closed), GENE_KEYS)
             .select(*GENE_KEYS, "geneLength", "lowLength", "regions"))
 
 
-def low_covered_gene_regions(genes: DataFrame, regions: DataFrame, ratio: float) -> DataFrame:
+def low_covered_gene_regions(genes: DataFrame, regions: DataFrame, ratio: float,
+                             closed: bool = False) -> DataFrame:
     """Fragments of genes whose low length reaches ``ratio`` of the gene length."""
     frags = regions_in_genes(genes, regions)
-    per_gene = frags.groupBy(*GENE_KEYS).agg(F.sum(interval_length()).alias("lowLength"))
-    kept = (per_gene.join(gene_lengths(genes), GENE_KEYS)
+    per_gene = frags.groupBy(*GENE_KEYS).agg(F.sum(interval_length(closed=closed)).alias("lowLength"))
+    kept = (per_gene.join(gene_lengths(genes, closed), GENE_KEYS)
             .where(F.col("lowLength") >= F.col("geneLength") * F.lit(float(ratio)))
             .select(*GENE_KEYS))
     return (frags.join(kept, GENE_KEYS, "left_semi")
             .select("contigName", "start", "end", "strand", "geneId"))
 
 
-def gene_summary(genes: DataFrame, regions: DataFrame) -> DataFrame:
+def gene_summary(genes: DataFrame, regions: DataFrame, closed: bool = False) -> DataFrame:
     """Per gene with a fragment, the low share of its length (null for zero length)."""
     frags = regions_in_genes(genes, regions)
-    per_gene = frags.groupBy(*GENE_KEYS).agg(F.sum(interval_length()).alias("lowLength"))
-    return (per_gene.join(gene_lengths(genes), GENE_KEYS)
+    per_gene = frags.groupBy(*GENE_KEYS).agg(F.sum(interval_length(closed=closed)).alias("lowLength"))
+    return (per_gene.join(gene_lengths(genes, closed), GENE_KEYS)
             .select(F.col("contigName").alias("chromosome"), "strand",
                     F.col("geneId").alias("gene"),
                     F.try_divide(F.col("lowLength").cast("double"), F.col("geneLength")).alias("gene_coverage")))
@@ -75,7 +80,7 @@ def exon_fragments(exons: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def entirely_covered(fragments: DataFrame, keys, bounds=("exonStart", "exonEnd"),
-                     distinct_fragments: bool = True) -> DataFrame:
+                     distinct_fragments: bool = True, closed: bool = False) -> DataFrame:
     """Intervals whose fragments add up to their whole length.
 
     Per key: the interval's bounds and ``intervalLength = max(end - start)``
@@ -88,35 +93,36 @@ def entirely_covered(fragments: DataFrame, keys, bounds=("exonStart", "exonEnd")
     lo, hi = bounds
     per_fragment = fragments.groupBy(*keys, "start", "end").agg(
         F.min(lo).alias("_lo"), F.max(hi).alias("_hi"),
-        F.max(F.col(hi) - F.col(lo)).alias("_len"), F.count(F.lit(1)).alias("_n"))
+        F.max(interval_length(lo, hi, closed)).alias("_len"), F.count(F.lit(1)).alias("_n"))
     weight = F.lit(1) if distinct_fragments else F.col("_n")
     per_key = per_fragment.groupBy(*keys).agg(
         F.min("_lo").alias("start"), F.max("_hi").alias("end"),
         F.max("_len").alias("intervalLength"),
-        F.sum(interval_length() * weight).alias("coverageLength"))
+        F.sum(interval_length(closed=closed) * weight).alias("coverageLength"))
     return per_key.where(F.col("intervalLength") == F.col("coverageLength"))
 
 
-def exon_lengths(exons: DataFrame) -> DataFrame:
+def exon_lengths(exons: DataFrame, closed: bool = False) -> DataFrame:
     """Per exon id: smallest gene id and longest ``end - start`` among its rows."""
     return exons.groupBy("exonId").agg(F.min("geneId").alias("geneId"),
-                                        F.max(interval_length()).alias("exonLength"))
+                                        F.max(interval_length(closed=closed)).alias("exonLength"))
 
 
-def exon_summary_from_fragments(fragments: DataFrame, exons: DataFrame) -> DataFrame:
+def exon_summary_from_fragments(fragments: DataFrame, exons: DataFrame,
+                                closed: bool = False) -> DataFrame:
     """Per transcript and exon with a fragment: covered share of the exon length."""
     covered = fragments.groupBy("transcriptId", "exonId", "contigName", "strand").agg(
-        F.sum(interval_length()).alias("covered"))
-    return (covered.join(exon_lengths(exons), "exonId")
+        F.sum(interval_length(closed=closed)).alias("covered"))
+    return (covered.join(exon_lengths(exons, closed), "exonId")
             .select(F.col("contigName").alias("chromosome"), "strand",
                     F.col("geneId").alias("gene"), F.col("exonId").alias("exon"),
                     F.col("transcriptId").alias("transcript"),
                     F.try_divide(F.col("covered").cast("double"), F.col("exonLength")).alias("exon_coverage")))
 
 
-def exon_summary(exons: DataFrame, regions: DataFrame) -> DataFrame:
+def exon_summary(exons: DataFrame, regions: DataFrame, closed: bool = False) -> DataFrame:
     """Per transcript and exon with a fragment: covered share of the exon length."""
-    return exon_summary_from_fragments(exon_fragments(exons, regions), exons)
+    return exon_summary_from_fragments(exon_fragments(exons, regions), exons, closed)
 
 
 # ---------------------------------------------------------------- baits
@@ -128,11 +134,11 @@ def bait_fragments(baits: DataFrame, regions: DataFrame) -> DataFrame:
     return overlap_join(b, r, left_bounds=("baitStart", "baitEnd"))
 
 
-def entirely_covered_baits(fragments: DataFrame) -> DataFrame:
+def entirely_covered_baits(fragments: DataFrame, closed: bool = False) -> DataFrame:
     """Baits whose fragments' summed ``end - start`` equals the bait's ``end - start``."""
     return (fragments.groupBy("contigName", "baitStart", "baitEnd")
-            .agg(F.sum(interval_length()).alias("_covered"))
-            .where(F.col("_covered") == F.col("baitEnd") - F.col("baitStart"))
+            .agg(F.sum(interval_length(closed=closed)).alias("_covered"))
+            .where(F.col("_covered") == interval_length("baitStart", "baitEnd", closed))
             .select("contigName", F.col("baitStart").alias("start"), F.col("baitEnd").alias("end")))
 
 

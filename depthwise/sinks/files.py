@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.scan import merge_adjacent
+from ..operators.scan import merge_adjacent, merge_overlapping
 
 
 def _fs_path(spark, path: str):
@@ -51,17 +51,29 @@ def _csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", "true").csv(path)
 
 
-def sorted_regions(regions: DataFrame, merge: bool = True) -> DataFrame:
-    """Regions merged where ``end + 1 = start`` (per contig) and globally sorted."""
-    r = regions.select("contigName", "start", "end")
+def _merged(regions: DataFrame, keys, merge: bool, merge_overlaps: bool) -> DataFrame:
+    if merge_overlaps:
+        return merge_overlapping(regions, keys)
     if merge:
-        r = merge_adjacent(r, ["contigName"])
+        return merge_adjacent(regions, keys)
+    return regions
+
+
+def sorted_regions(regions: DataFrame, merge: bool = True, merge_overlaps: bool = False) -> DataFrame:
+    """Regions merged where ``end + 1 = start`` (per contig) and globally sorted.
+
+    Only touching neighbours are merged, so overlapping regions stay separate
+    lines; ``merge_overlaps=True`` merges overlapping and touching regions
+    into their union instead.
+    """
+    r = _merged(regions.select("contigName", "start", "end"), ["contigName"], merge, merge_overlaps)
     return r.orderBy("contigName", "start", "end")
 
 
-def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file: bool = True) -> str:
+def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file: bool = True,
+                  merge_overlaps: bool = False) -> str:
     """Write a region file (TSV, no header, sorted, neighbours merged)."""
-    out = sorted_regions(regions, merge)
+    out = sorted_regions(regions, merge, merge_overlaps)
     if single_file:
         return _write_single(out, path, _tsv)
     _tsv(out, path)
@@ -69,7 +81,7 @@ def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file
 
 
 def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=None,
-                      expected=(), merge: bool = True) -> list[str]:
+                      expected=(), merge: bool = True, merge_overlaps: bool = False) -> list[str]:
     """Write one region file per value of ``set_col`` (per sample, per strand, ...).
 
     All sets are written by one job: rows are merged per set and contig,
@@ -80,9 +92,8 @@ def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=N
     ``expected`` get an empty file when their set has no rows.
     """
     file_for = file_for or (lambda v: v)
-    r = regions.select(set_col, "contigName", "start", "end")
-    if merge:
-        r = merge_adjacent(r, [set_col, "contigName"])
+    r = _merged(regions.select(set_col, "contigName", "start", "end"), [set_col, "contigName"],
+                merge, merge_overlaps)
     spark = regions.sparkSession
     _, out_path = _fs_path(spark, out_dir)
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
@@ -119,12 +130,13 @@ def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=N
 
 
 def write_regions_by_strand(regions: DataFrame, out_dir: str, name_for_strand: dict,
-                            merge: bool = True) -> list[str]:
+                            merge: bool = True, merge_overlaps: bool = False) -> list[str]:
     """One region file per strand, e.g. ``{'+': 'x_pos', '-': 'x_neg'}``; other strands are dropped."""
     named = regions.where(F.col("strand").isin(list(name_for_strand)))
     mapping = F.create_map(*[x for k, v in name_for_strand.items() for x in (F.lit(k), F.lit(v))])
     named = named.withColumn("_file", mapping[F.col("strand")])
-    return write_region_sets(named, "_file", out_dir, expected=list(name_for_strand.values()), merge=merge)
+    return write_region_sets(named, "_file", out_dir, expected=list(name_for_strand.values()), merge=merge,
+                             merge_overlaps=merge_overlaps)
 
 
 def write_table(df: DataFrame, path: str, single_file: bool = True) -> str:

@@ -44,25 +44,41 @@ def gtf_exons(gtf_records: DataFrame) -> DataFrame:
                         transcriptId="transcript_id")
 
 
-def bait_lines(capture_targets: DataFrame) -> DataFrame:
-    """Bait rows with bounds (header lines have none), contig normalised, bounds as given."""
+def _start(zero_based: bool):
+    # BED-style bounds are 0-based with an exclusive end; adding 1 to the start
+    # gives the same positions as 1-based closed bounds.  By default the bounds
+    # are taken as given and treated as closed.
+    return (F.col("start") + F.lit(1)).alias("start") if zero_based else F.col("start")
+
+
+def bait_lines(capture_targets: DataFrame, zero_based: bool = False) -> DataFrame:
+    """Bait rows with bounds (header lines have none), contig normalised, bounds as given.
+
+    ``zero_based=True`` reads the bounds as BED intervals (0-based start,
+    exclusive end) and turns them into 1-based closed ones.
+    """
     return (capture_targets
             .where(F.col("start").isNotNull() & F.col("end").isNotNull())
-            .select(normalize_contig("contig").alias("contigName"), "start", "end"))
+            .select(normalize_contig("contig").alias("contigName"), _start(zero_based), "end"))
 
 
-def bait_intervals(capture_targets: DataFrame) -> DataFrame:
+def bait_intervals(capture_targets: DataFrame, zero_based: bool = False) -> DataFrame:
     """Distinct baits with the number of target lines giving each."""
-    return (bait_lines(capture_targets)
+    return (bait_lines(capture_targets, zero_based)
             .groupBy("contigName", "start", "end")
             .agg(F.count(F.lit(1)).alias("n_lines")))
 
 
-def baits(capture_targets: DataFrame) -> DataFrame:
+def baits(capture_targets: DataFrame, zero_based: bool = False) -> DataFrame:
     """Distinct baits ``contigName, start, end`` as closed intervals."""
-    return bait_lines(capture_targets).distinct()
+    return bait_lines(capture_targets, zero_based).distinct()
+
 
+def track_intervals(score_track: DataFrame, zero_based: bool = False) -> DataFrame:
+    """Scored intervals with normalised contig names, bounds unchanged, repeats kept.
 
-def track_intervals(score_track: DataFrame) -> DataFrame:
-    """Scored intervals with normalised contig names, bounds unchanged, repeats kept."""
-    return score_track.select(normalize_contig("contig").alias("contigName"), "start", "end", "score")
+    ``zero_based=True`` turns bedGraph bounds into 1-based closed ones, so that
+    tiles where one ends where the next starts become neighbours.
+    """
+    return score_track.select(normalize_contig("contig").alias("contigName"), _start(zero_based), "end",
+                              "score")

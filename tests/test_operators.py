@@ -12,6 +12,9 @@ from depthwise.operators.overlap import overlap_join
 from depthwise.operators.reads import interval_events
 from depthwise.operators.regions import common_regions, recurrent_regions
 from depthwise.operators.scan import depth_blocks, merge_adjacent, merge_overlapping
+from depthwise.operators.summaries import entirely_covered
+from depthwise.sinks.files import sorted_regions
+from depthwise.sources.annotation import baits
 
 IV = "contigName string, start int, end int"
 
@@ -240,3 +243,42 @@ def test_cigar_walk(spark, pos, cigar, expected):
     df = spark.createDataFrame([(pos, cigar)], "pos int, cigar string")
     got = df.select(aligned_stretches("pos", "cigar").alias("b")).first().b
     assert [(x.start, x.end) for x in got] == expected
+
+
+def test_attribute_extraction_exact_key(spark):
+    df = spark.createDataFrame([
+        ('gene_id "G1"; legacy_gene_id "L1";',),
+        ('transcript_id "T1";  gene_id "G2";',),
+        ('legacy_gene_id "L3";',),
+    ], "a string")
+    got = [r[0] for r in df.select(extract_attribute("a", "gene_id", exact_key=True)).collect()]
+    assert got == ["G1", "G2", ""]
+
+
+# ------------------------------------------------------------ options
+
+def test_closed_lengths_count_touching_pieces_whole(spark):
+    frags = spark.createDataFrame(
+        [("E1", "chr1", "+", 1, 5, 1, 10), ("E1", "chr1", "+", 6, 10, 1, 10),
+         ("E2", "chr1", "+", 20, 30, 20, 30)],
+        "exonId string, contigName string, strand string, start int, end int, exonStart int, exonEnd int")
+    keys = ["exonId", "contigName", "strand"]
+    half_open = entirely_covered(frags, keys)
+    closed = entirely_covered(frags, keys, closed=True)
+    assert [r.exonId for r in half_open.collect()] == ["E2"]
+    assert sorted((r.exonId, r.intervalLength, r.coverageLength) for r in closed.collect()) == \
+        [("E1", 10, 10), ("E2", 11, 11)]
+
+
+def test_bed_bounds_as_given_or_zero_based(spark):
+    targets = spark.createDataFrame(
+        [(1, "track", None, None), (2, "7", 0, 10), (3, "chr7", 0, 10)],
+        "target_id long, contig string, start int, end int")
+    assert [tuple(r) for r in baits(targets).collect()] == [("chr7", 0, 10)]
+    assert [tuple(r) for r in baits(targets, zero_based=True).collect()] == [("chr7", 1, 10)]
+
+
+def test_region_file_merges_overlaps_only_when_asked(spark):
+    df = intervals(spark, [("chr1", 1, 10), ("chr1", 5, 20), ("chr1", 21, 30), ("chr1", 40, 50)])
+    assert bounds(sorted_regions(df)) == [(1, 10), (5, 30), (40, 50)]
+    assert bounds(sorted_regions(df, merge_overlaps=True)) == [(1, 30), (40, 50)]
