@@ -238,6 +238,10 @@ def test_attribute_extraction(spark):
     (10, "4M0D4M", [(10, 17)]),
     (10, "10S", []),
     (5, "7H3M5P2M", [(5, 9)]),
+    (5, "0M", []),
+    (5, "3H10=2S", [(5, 14)]),
+    (5, "4S6X", [(5, 10)]),
+    (5, "3M", [(5, 7)]),
 ])
 def test_cigar_walk(spark, pos, cigar, expected):
     df = spark.createDataFrame([(pos, cigar)], "pos int, cigar string")
