@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .reads import aligned_blocks, depth_events, usable_reads
-from .scan import SCAN_BIN_WIDTH, depth_blocks, merge_adjacent
+from .reads import aligned_blocks, depth_events, interval_events, usable_reads
+from .scan import SCAN_BIN_WIDTH, depth_blocks
 
 SAMPLE_KEYS = ("sample_id", "contigName")
 
@@ -111,5 +111,17 @@ def high_blocks(blocks: DataFrame, threshold) -> DataFrame:
 
 
 def merged_regions(blocks: DataFrame, keys=SAMPLE_KEYS) -> DataFrame:
-    """Join blocks into regions where one ends right before the next starts."""
-    return merge_adjacent(blocks, list(keys))
+    """Join blocks into regions where one ends right before the next starts.
+
+    Depth blocks of one key never overlap, so joining touching ones gives the
+    runs of positions that lie in some block: each block adds +1 at its start
+    and -1 after its end, the two changes between touching blocks cancel out
+    in the (map-side combined) event sum, and the runs of count 1 are the
+    merged regions.  Only region borders survive the sum, so the ordered scan
+    sorts a few rows per region instead of every block.  For intervals that
+    may overlap use ``merge_adjacent``, which keeps overlapping ones apart.
+    """
+    keys = list(keys)
+    return (depth_blocks(interval_events(blocks, keys), keys)
+            .where(F.col("coverage") == 1)
+            .select(*keys, "start", "end"))
