@@ -21,6 +21,24 @@ from pyspark.sql import functions as F
 # exons) touch one or two bins; long ones (genes) are copied once per bin.
 OVERLAP_BIN_WIDTH = 1 << 14
 
+# Largest binned side that an explicitly requested broadcast may send to
+# every executor (128 MiB).
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+
+
+def binned_side_bytes(df: DataFrame, lo: str, hi: str, width: int) -> int:
+    """Bytes of ``df`` once copied into every bin its intervals touch.
+
+    Measured, not estimated: one aggregation counts the binned rows (an
+    interval touching k bins becomes k rows), times the fixed row width of
+    the columns (strings at Spark's default width).  It runs over the side
+    that is meant to be small.
+    """
+    n = df.select(F.sum(F.floor(F.col(hi) / F.lit(width)) - F.floor(F.col(lo) / F.lit(width)) + 1)).first()[0]
+    # Spark's default width of the row's columns, plus the bin and a row header.
+    width_bytes = 8 + 8 + int(df._jdf.schema().defaultSize())
+    return int(n or 0) * width_bytes
+
 
 def _binned(df: DataFrame, lo: str, hi: str, width: int) -> DataFrame:
     w = F.lit(width)
@@ -34,7 +52,9 @@ def overlap_join(left: DataFrame, right: DataFrame, keys=("contigName",), *,
                  left_bounds: tuple[str, str] | None = None,
                  right_bounds: tuple[str, str] | None = None,
                  intersection: bool = True,
-                 bin_width: int = OVERLAP_BIN_WIDTH) -> DataFrame:
+                 bin_width: int = OVERLAP_BIN_WIDTH,
+                 broadcast: str | None = None,
+                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Pairs of rows with equal keys whose closed intervals overlap.
 
     Both inputs have ``keys``, ``start`` and ``end``; their other columns
@@ -48,11 +68,18 @@ def overlap_join(left: DataFrame, right: DataFrame, keys=("contigName",), *,
       ``intersection`` is true,
     * each side's own bounds under the names in ``left_bounds`` /
       ``right_bounds`` when given.
+
+    ``broadcast="left"`` or ``"right"`` asks for that side to be broadcast.
+    The side's binned size is measured first (``binned_side_bytes``) and the
+    hint is given only when it is at most ``max_broadcast_bytes``; otherwise
+    the join is left to adaptive execution, as it is by default.
     """
     keys = list(keys)
     gap = int(max_gap)
     if gap < 0:
         raise ValueError("max_gap must be >= 0")
+    if broadcast not in (None, "left", "right"):
+        raise ValueError("broadcast must be None, 'left' or 'right'")
     l_cols = [c for c in left.columns if c not in keys + ["start", "end"]]
     r_cols = [c for c in right.columns if c not in keys + ["start", "end"]]
     clash = set(l_cols) & set(r_cols)
@@ -66,6 +93,10 @@ def overlap_join(left: DataFrame, right: DataFrame, keys=("contigName",), *,
            .withColumn("_rs_w", F.col("_rs") - gap).withColumn("_re_w", F.col("_re") + gap))
     lb = _binned(lft, "_ls", "_le", bin_width)
     rb = _binned(rgt, "_rs_w", "_re_w", bin_width)
+    if broadcast == "left" and binned_side_bytes(lft, "_ls", "_le", bin_width) <= max_broadcast_bytes:
+        lb = F.broadcast(lb)
+    if broadcast == "right" and binned_side_bytes(rgt, "_rs_w", "_re_w", bin_width) <= max_broadcast_bytes:
+        rb = F.broadcast(rb)
 
     home = F.floor(F.greatest(F.col("_ls"), F.col("_rs_w")) / F.lit(bin_width))
     cond = ((F.col("_ls") <= F.col("_re_w")) & (F.col("_rs_w") <= F.col("_le"))

@@ -78,8 +78,13 @@ def sample_coverage_export(spark: SparkSession, folder: str, sample: str | None
     t = tables(spark, folder)
     t.alignments.createOrReplaceTempView("coverage_export_alignments")
     fn = register_coverage(spark, t.alignments)
-    arg = f"'{sample}'" if sample is not None else "(SELECT min(sample_id) FROM coverage_export_alignments)"
-    out = spark.sql(f"SELECT * FROM {fn}({arg}, '{result}')")
+    # The sample and the result kind are passed as parameters, never pasted
+    # into the statement text.
+    if sample is None:
+        out = spark.sql(f"SELECT * FROM {fn}((SELECT min(sample_id) FROM coverage_export_alignments), :result)",
+                        args={"result": result})
+    else:
+        out = spark.sql(f"SELECT * FROM {fn}(:sample, :result)", args={"sample": sample, "result": result})
     if result.lower() in ("blocks", "bases"):
         out = out.withColumn("coverage", F.col("coverage").cast("long"))
     return out

@@ -286,3 +286,22 @@ def test_region_file_merges_overlaps_only_when_asked(spark):
     df = intervals(spark, [("chr1", 1, 10), ("chr1", 5, 20), ("chr1", 21, 30), ("chr1", 40, 50)])
     assert bounds(sorted_regions(df)) == [(1, 10), (5, 30), (40, 50)]
     assert bounds(sorted_regions(df, merge_overlaps=True)) == [(1, 30), (40, 50)]
+
+
+@pytest.mark.parametrize("side,limit,expect_broadcast", [
+    ("right", 1 << 20, True), ("left", 1 << 20, True), ("right", 10, False), (None, 1 << 20, False)])
+def test_broadcast_side_only_within_measured_size(spark, side, limit, expect_broadcast):
+    left = random_intervals(31, n=80, max_len=300)
+    right = random_intervals(32, n=80, max_len=30)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = overlap_join(intervals(spark, left), intervals(spark, right), intersection=False,
+                           left_bounds=("ls", "le"), right_bounds=("rs", "re"), bin_width=64,
+                           broadcast=side, max_broadcast_bytes=limit)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.contigName, r.ls, r.le, r.rs, r.re) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("BroadcastHashJoin" in plan) == expect_broadcast
+    assert rows == brute_pairs(left, right, 1, 0)
