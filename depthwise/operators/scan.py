@@ -144,4 +144,8 @@ def merge_overlapping(intervals: DataFrame, keys, weight: str | None = None,
     keys = list(keys)
     ev = interval_events(intervals.where(F.col("start") <= F.col("end")), keys, weight)
     covered = depth_blocks(ev, keys, bin_width).where(F.col("coverage") > 0)
-    return merge_adjacent(covered, keys, bin_width)
+    # The covered runs are disjoint, so touching ones are joined through their
+    # cancelling border events: the runs of count 1 are the merged regions.
+    return (depth_blocks(interval_events(covered, keys), keys, bin_width)
+            .where(F.col("coverage") == 1)
+            .select(*keys, "start", "end"))
