@@ -69,6 +69,7 @@ CASES = {
     "bait_low_fraction": (baits.bait_low_fraction, baits.BAIT_LOW_FRACTION_SQL),
     "on_target_rate": (baits.on_target_rate, baits.ON_TARGET_RATE_SQL),
     "target_depth_quantiles": (baits.target_depth_quantiles, baits.TARGET_DEPTH_QUANTILES_SQL),
+    "target_depth_thresholds": (baits.target_depth_thresholds, baits.TARGET_DEPTH_THRESHOLDS_SQL),
     "uncovered_bait_regions": (baits.uncovered_bait_regions, baits.UNCOVERED_BAIT_REGIONS_SQL),
     "entirely_covered_baits_by_sample": (baits.entirely_covered_baits_by_sample,
                                          baits.ENTIRELY_COVERED_BAITS_BY_SAMPLE_SQL),
@@ -78,7 +79,8 @@ CASES = {
 # Queries checked on the medium tables too (the whole list runs on the small and odd ones).
 MEDIUM = ["coverage_blocks", "low_coverage_merged", "common_low_regions", "subject_pair_low_overlap",
           "low_mappability_overlap", "low_covered_genes", "bait_mean_depth", "uncovered_bait_regions",
-          "target_depth_quantiles", "file_load_audit", "contig_name_map", "gene_low_mappability_share"]
+          "target_depth_quantiles", "target_depth_thresholds", "file_load_audit", "contig_name_map",
+          "gene_low_mappability_share"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
