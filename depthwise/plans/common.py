@@ -17,8 +17,9 @@ LOW_THRESHOLD = 10
 HIGH_THRESHOLD = 60
 
 
-def tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+def tables(spark: SparkSession, folder) -> Tables:
+    """The tables of a Parquet folder, or ``folder`` itself when it already is a set of tables."""
+    return folder if isinstance(folder, Tables) else Tables(spark, folder)
 
 
 def sample_count(alignments: DataFrame) -> Column:
