@@ -70,30 +70,34 @@ def run_low_mappability_overlap(spark: SparkSession, folder: str, out_dir: str,
 
 
 def run_low_covered_genes(spark: SparkSession, folder: str, out_dir: str, threshold: int = LOW_THRESHOLD,
-                          ratio: float = LOW_GENE_RATIO) -> list[str]:
-    """Write ``low_coverage_genes_pos`` and ``low_coverage_genes_neg``."""
+                          ratio: float = LOW_GENE_RATIO, closed: bool = False) -> list[str]:
+    """Write ``low_coverage_genes_pos`` and ``low_coverage_genes_neg``.
+
+    Lengths are ``end - start`` by default; ``closed=True`` counts positions
+    (``end - start + 1``), here and in the other summary jobs.
+    """
     t = tables(spark, folder)
-    regions = S.low_covered_gene_regions(A.gtf_genes(t.gtf_records), _common_low(t, threshold), ratio)
+    regions = S.low_covered_gene_regions(A.gtf_genes(t.gtf_records), _common_low(t, threshold), ratio, closed)
     names = {k: f"low_coverage_genes_{v}" for k, v in STRAND_FILES.items()}
     return write_regions_by_strand(regions, out_dir, names)
 
 
 def run_gene_coverage_summary(spark: SparkSession, folder: str, out_dir: str,
-                              threshold: int = LOW_THRESHOLD) -> str:
+                              threshold: int = LOW_THRESHOLD, closed: bool = False) -> str:
     """Write ``gene_summary.csv``: chromosome, strand, gene, gene_coverage."""
     t = tables(spark, folder)
-    summary = S.gene_summary(A.gtf_genes(t.gtf_records), _common_low(t, threshold))
+    summary = S.gene_summary(A.gtf_genes(t.gtf_records), _common_low(t, threshold), closed)
     return write_table(summary, os.path.join(out_dir, "gene_summary.csv"))
 
 
 def run_high_covered_baits(spark: SparkSession, folder: str, out_dir: str,
-                           threshold: int = HIGH_THRESHOLD) -> list[str]:
+                           threshold: int = HIGH_THRESHOLD, closed: bool = False) -> list[str]:
     """Write ``coverage_regions_high_covered_baits`` and ``coverage_regions_entirely_covered_baits``."""
     t = tables(spark, folder)
     frags = materialize(spark, S.bait_fragments(A.baits(t.capture_targets), _common_high(t, threshold)),
                         "bait-fragments")
     sets = (frags.select(F.lit("coverage_regions_high_covered_baits").alias("_file"), "contigName", "start", "end")
-            .unionByName(S.entirely_covered_baits(frags)
+            .unionByName(S.entirely_covered_baits(frags, closed)
                          .select(F.lit("coverage_regions_entirely_covered_baits").alias("_file"),
                                  "contigName", "start", "end")))
     return write_region_sets(sets, "_file", out_dir,
@@ -102,15 +106,15 @@ def run_high_covered_baits(spark: SparkSession, folder: str, out_dir: str,
 
 
 def run_exon_coverage_summary(spark: SparkSession, folder: str, out_dir: str,
-                              threshold: int = HIGH_THRESHOLD) -> list[str]:
+                              threshold: int = HIGH_THRESHOLD, closed: bool = False) -> list[str]:
     """Write ``entirely_covered_exons_pos``/``_neg`` and ``exon_summary.csv``."""
     t = tables(spark, folder)
     exons = A.gtf_exons(t.gtf_records)
     frags = materialize(spark, S.exon_fragments(exons, _common_high(t, threshold)), "exon-fragments")
-    entire = S.entirely_covered(frags, S.EXON_KEYS)
+    entire = S.entirely_covered(frags, S.EXON_KEYS, closed=closed)
     names = {k: f"entirely_covered_exons_{v}" for k, v in STRAND_FILES.items()}
     written = write_regions_by_strand(entire, out_dir, names)
-    summary = S.exon_summary_from_fragments(frags, exons)
+    summary = S.exon_summary_from_fragments(frags, exons, closed)
     written.append(write_table(summary, os.path.join(out_dir, "exon_summary.csv")))
     return written
 

@@ -81,6 +81,24 @@ def test_gene_and_exon_jobs_write_their_files(spark, data_dir):
     assert frags.count() == len(plus) > 0
 
 
+def test_gene_summary_job_counts_closed_lengths_when_asked(spark, data_dir):
+    from depthwise.operators import summaries as S
+    from depthwise.plans.common import common_low, tables
+    from depthwise.sources.annotation import gtf_genes
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = fresh_dir()
+    path = jobs.run_gene_coverage_summary(spark, folder, out, closed=True)
+    with open(path) as fh:
+        written = sorted((r["chromosome"], r["strand"], r["gene"], round(float(r["gene_coverage"]), 9))
+                         for r in csv.DictReader(fh))
+    t = tables(spark, folder)
+    closed = S.gene_summary(gtf_genes(t.gtf_records), common_low(t), closed=True).collect()
+    half_open = S.gene_summary(gtf_genes(t.gtf_records), common_low(t)).collect()
+    assert written == sorted((r.chromosome, r.strand, r.gene, round(r.gene_coverage, 9)) for r in closed)
+    assert written and {r.gene_coverage for r in closed} != {r.gene_coverage for r in half_open}
+
+
 def test_sql_table_function(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     al = read_table(spark, folder, "alignments")
