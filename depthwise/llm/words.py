@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 16
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15 & ~0x7 | 0x5)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
@@ -81,11 +82,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of values of about `most` bytes together; one value is never divided."""
+    """Ranges of at most 65,536 values of about `most` bytes together; one value is never divided."""
     first = 0
     while first < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
-        last = min(max(last, first + 1), len(offsets) - 1)
+        last = min(max(last, first + 1), first + SLICE_TEXTS, len(offsets) - 1)
         yield first, last
         first = last
 
