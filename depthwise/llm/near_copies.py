@@ -35,7 +35,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
@@ -44,7 +44,7 @@ from .words import SPACED, hashed_words, mix, runs_of_words, slices, text_buffer
 
 SHINGLE = 5
 #: Shingles that one owner counts, about; and the most that are compared in one tile.
-OWNED = 2_500_000
+OWNED = 4_000_000
 TILE = 6_000_000
 #: Frequent shingles that every task knows.
 MOST_FREQUENT = 200_000
@@ -125,16 +125,17 @@ def _spread(frequent: Broadcast, owners: int, batches: Iterator[pa.RecordBatch])
             cuts = np.flatnonzero(np.diff(owner * 2 + usual, prepend=-1))
             rows = []
             for a, b in zip(cuts, np.append(cuts[1:], len(owner)), strict=True):
-                used, which = np.unique(of[a:b], return_inverse=True)
+                # A stable order has left each set's shingles together.
+                used, counts = np.unique(of[a:b], return_counts=True)
                 top = shingles[a:b] >> np.uint64(16)
                 packed = shingles[a:b].tobytes() if not usual[a] else \
                     (top >> np.uint64(16)).astype(np.uint32).tobytes() + top.astype(np.uint16).tobytes()
-                rows.append((int(owner[a]), bool(usual[a]), packed, which.astype(np.uint16).tobytes(),
-                             ids[used].tobytes(), sizes[used].astype(np.uint32).tobytes()))
+                rows.append((int(owner[a]), bool(usual[a]), packed, ids[used].tobytes(),
+                             sizes[used].astype(np.uint32).tobytes(), counts.astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows, strict=True) if rows else [[]] * 6,
                 (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                ["owner", "usual", "shingles", "of", "sets", "sizes"])
+                ["owner", "usual", "shingles", "sets", "sizes", "counts"])
 
 
 def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -151,38 +152,42 @@ def _shared(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
     A shingle's new number begins with its frequency, so that numbers ascend from rare to frequent.
     """
-    parts: dict[bool, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {True: [], False: []}
+    columns = ("usual", "shingles", "sets", "sizes", "counts")
+    owned, numbers, sets, sizes, of, known = [], [], [], [], [], 0
     for batch in batches:
-        for usual, packed, of, sets, sizes in zip(*(batch.column(c) for c in ("usual", "shingles", "of", "sets", "sizes")),
-                                                  strict=True):
-            of = np.frombuffer(of.as_buffer(), np.uint16)
-            raw = packed.as_buffer()
+        for usual, packed, own, size, counts in zip(*(batch.column(c) for c in columns), strict=True):
+            raw, counts = packed.as_buffer(), np.frombuffer(counts.as_buffer(), np.uint32)
+            sets.append(np.frombuffer(own.as_buffer(), np.uint64))
+            sizes.append(np.frombuffer(size.as_buffer(), np.uint32))
+            place = np.repeat(np.arange(known, known + len(counts), dtype=np.int32), counts)
+            known += len(counts)
             if usual.as_py():
-                high = np.frombuffer(raw, np.uint32, len(of)).astype(np.uint64)
-                shingles = high << np.uint64(16) | np.frombuffer(raw, np.uint16, len(of), 4 * len(of))
+                high = np.frombuffer(raw, np.uint32, len(place)).astype(np.uint64)
+                owned.append((high << np.uint64(16) | np.frombuffer(raw, np.uint16, len(place), 4 * len(place)), place))
             else:
-                shingles = np.frombuffer(raw, np.uint64)
-            parts[usual.as_py()].append((shingles, np.frombuffer(sets.as_buffer(), np.uint64)[of],
-                                         np.frombuffer(sizes.as_buffer(), np.uint32)[of]))
-    numbers, sets, sizes = [], [], []
-    if parts[True]:
-        shingles, own, size = (np.concatenate(x) for x in zip(*parts.pop(True), strict=True))
+                numbers.append(np.uint64(255 << 56) | mix(np.frombuffer(raw, np.uint64)) & _LOW)
+                of.append(place)
+    if not known:
+        return
+    set_of, size_of = np.concatenate(sets), np.concatenate(sizes)
+    if owned:
+        shingles, place = (np.concatenate(x) for x in zip(*owned, strict=True))
+        del owned
         order = np.argsort(shingles)
-        shingles, own, size = shingles[order], own[order], size[order]
+        shingles, place = shingles[order], place[order]
+        del order
+        own = set_of[place]
         begin = np.flatnonzero(np.diff(shingles, prepend=shingles[:1] + np.uint64(1)))
         count = np.diff(np.append(begin, len(shingles)))
         several = np.repeat(np.minimum.reduceat(own, begin) != np.maximum.reduceat(own, begin), count)
         frequency = np.repeat(np.minimum(count, 254), count)[several].astype(np.uint64)
         numbers.append(frequency << np.uint64(56) | mix(shingles[several]) & _LOW)
-        sets.append(own[several])
-        sizes.append(size[several])
-    for shingles, own, size in parts[False]:
-        numbers.append(np.uint64(255 << 56) | mix(shingles) & _LOW)
-        sets.append(own)
-        sizes.append(size)
-    if not numbers:
+        of.append(place[several])
+        del shingles, own
+    number, place = np.concatenate(numbers), np.concatenate(of)
+    own, size = set_of[place], size_of[place]
+    if not len(own):
         return
-    number, own, size = np.concatenate(numbers), np.concatenate(sets), np.concatenate(sizes)
     order = np.argsort(own)
     number, own, size = number[order], own[order], size[order]
     begin = np.flatnonzero(np.diff(own, prepend=own[:1] + np.uint64(1)))
@@ -309,8 +314,8 @@ def _tile_links(tile: pa.Table) -> pa.Table:
 
 def _stars(rows: DataFrame, key: str) -> DataFrame:
     """Pairs (a, b) of each set with the first set of the same key."""
-    heads = rows.groupBy(key).agg(F.min("set_id").alias("a"), F.max("set_id").alias("_last")).where("a != _last")
-    return rows.join(heads, key).where("set_id != a").select("a", F.col("set_id").alias("b")).distinct()
+    first = F.min("set_id").over(Window.partitionBy(key))
+    return rows.select("set_id", first.alias("a")).where("set_id != a").select("a", F.col("set_id").alias("b")).distinct()
 
 
 def _boundary(candidates: DataFrame) -> int:
@@ -373,7 +378,7 @@ def find_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     owners = (members.agg(F.sum("size")).first()[0] or 0) // OWNED + 1
     spread = (texts.select("text").mapInArrow(
         partial(_spread, frequent, owners),
-        "owner int, usual boolean, shingles binary, of binary, sets binary, sizes binary")
+        "owner int, usual boolean, shingles binary, sets binary, sizes binary, counts binary")
         .repartitionById(owners, F.col("owner")))
     shared = spread.mapInArrow(partial(_shared, owners), "owner int, shingles binary, sets binary, sizes binary, counts binary")
     candidates = _stored(spark, shared.repartitionById(owners, F.col("owner")).mapInArrow(
