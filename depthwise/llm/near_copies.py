@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .components import connected_components
-from .words import SPACED, hashed_words, mix, runs_of_words, slices, text_buffers
+from .words import SPACED, equal_runs, hashed_words, mix, runs_of_words, slices, text_buffers
 
 SHINGLE = 5
 #: Shingles that one owner counts, about; and the most that are compared in one tile.
@@ -48,6 +48,8 @@ OWNED = 4_000_000
 TILE = 6_000_000
 #: Frequent shingles that every task knows.
 MOST_FREQUENT = 200_000
+#: Tables of two numbers a row are broadcast up to this length.
+BROADCAST_ROWS = 1_000_000
 #: Sets of more shingles than this never list subsets.
 SMALLEST_LARGE = 16
 
@@ -122,9 +124,8 @@ def _spread(frequent: Broadcast, owners: int, batches: Iterator[pa.RecordBatch])
             order = np.argsort((owner * np.uint64(2) + usual).astype(np.int32 if owners < 1 << 30 else np.int64),
                                kind="stable")
             shingles, of, owner, usual = shingles[order], of[order], owner[order].astype(np.int64), usual[order]
-            cuts = np.flatnonzero(np.diff(owner * 2 + usual, prepend=-1))
             rows = []
-            for a, b in zip(cuts, np.append(cuts[1:], len(owner)), strict=True):
+            for a, b in zip(*equal_runs(owner * 2 + usual), strict=True):
                 # A stable order has left each set's shingles together.
                 used, counts = np.unique(of[a:b], return_counts=True)
                 top = shingles[a:b] >> np.uint64(16)
@@ -177,8 +178,8 @@ def _shared(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         shingles, place = shingles[order], place[order]
         del order
         own = set_of[place]
-        begin = np.flatnonzero(np.diff(shingles, prepend=shingles[:1] + np.uint64(1)))
-        count = np.diff(np.append(begin, len(shingles)))
+        begin, end = equal_runs(shingles)
+        count = end - begin
         several = np.repeat(np.minimum.reduceat(own, begin) != np.maximum.reduceat(own, begin), count)
         frequency = np.repeat(np.minimum(count, 254), count)[several].astype(np.uint64)
         numbers.append(frequency << np.uint64(56) | mix(shingles[several]) & _LOW)
@@ -190,12 +191,11 @@ def _shared(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         return
     order = np.argsort(own)
     number, own, size = number[order], own[order], size[order]
-    begin = np.flatnonzero(np.diff(own, prepend=own[:1] + np.uint64(1)))
-    count = np.diff(np.append(begin, len(own)))
+    begin, end = equal_runs(own)
+    count = end - begin
     gatherer = (own[begin] % np.uint64(owners)).astype(np.int64)
     by = np.argsort(gatherer, kind="stable")
-    cuts = np.flatnonzero(np.diff(gatherer[by], prepend=-1))
-    for a, b in zip(cuts, np.append(cuts[1:], len(by)), strict=True):
+    for a, b in zip(*equal_runs(gatherer[by]), strict=True):
         some = by[a:b]
         before = np.cumsum(count[some]) - count[some]
         at = np.arange(count[some].sum()) + np.repeat(begin[some] - before, count[some])
@@ -223,9 +223,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     del parts
     order = np.argsort(sets)
     sets, numbers, sizes = sets[order], numbers[order], sizes[order]
-    begin = np.flatnonzero(np.diff(sets, prepend=sets[:1] + np.uint64(1)))
     rows = []
-    for a, b in zip(begin, np.append(begin[1:], len(sets)), strict=True):
+    for a, b in zip(*equal_runs(sets), strict=True):
         if 5 * (b - a) >= 4 * int(sizes[a]):
             shared = np.unique(numbers[a:b])
             if 5 * len(shared) >= 4 * int(sizes[a]):
@@ -354,7 +353,9 @@ def linked_sets(spark: SparkSession, candidates: DataFrame) -> DataFrame:
                                                 "key long, proof boolean, set_id long"), "set-keys")
     proven = _stars(keys.where("proof"), "key")
     clusters = connected_components(spark, _stars(keys.where("not proof"), "key"))
-    placed = candidates.join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id")
+    clusters = _stored(spark, clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "clusters")
+    # The sets' shingles then needn't move before they go to their tiles.
+    placed = candidates.join(F.broadcast(clusters) if clusters.count() <= BROADCAST_ROWS else clusters, "set_id")
     large = (placed.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("shingles")) / (8 * TILE)).cast("int")
                                            .alias("blocks")))
     # A cluster beyond one tile is cut into blocks, and each two blocks meet in a tile.

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from .columns import from_texts
 from .samples import bounded_sample, fold
-from .words import ALPHANUMERIC, Words, mix, slices, text_buffers
+from .words import ALPHANUMERIC, Words, equal_runs, mix, slices, text_buffers
 
 #: Labelled examples to learn from, terms of the vocabulary, and neighbours that vote.
 EXAMPLES = 20_000
@@ -194,8 +194,7 @@ def _occurrences(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
 def _vector_lists(vocabulary: Vocabulary, texts: pa.Array):
     terms, weights = [[]] * len(texts), [[]] * len(texts)
     for first, text, term, weight in vocabulary.vectors(texts):
-        begin = np.flatnonzero(np.diff(text, prepend=-1))
-        for a, b in zip(begin, np.append(begin[1:], len(text)), strict=True):
+        for a, b in zip(*equal_runs(text), strict=True):
             terms[first + text[a]], weights[first + text[a]] = term[a:b], weight[a:b]
     return pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))
 
@@ -274,8 +273,7 @@ def _scorer(shared: Broadcast):
     def score(texts: pa.Array):
         scores, evidence = np.full(len(texts), model.plain), [[]] * len(texts)
         for first, text, term, weight in model.vocabulary.vectors(texts):
-            begin = np.flatnonzero(np.diff(text, prepend=-1))
-            for a, b in zip(begin, np.append(begin[1:], len(text)), strict=True):
+            for a, b in zip(*equal_runs(text), strict=True):
                 scores[first + text[a]], evidence[first + text[a]] = judge(term[a:b], weight[a:b])
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float32()), ("toxic", pa.int32())]))
         return pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, kind)

@@ -81,6 +81,14 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", dtype=np.uint8), offsets
 
 
+def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of each stretch of equal neighbours."""
+    if not len(values):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    begin = np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
+    return begin, np.append(begin[1:], len(values))
+
+
 def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of at most 65,536 values of about `most` bytes together; one value is never divided."""
     first = 0
