@@ -397,9 +397,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Rows without an id stay.
     """
-    extra = find_near_copies(spark, docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
+    copies = find_near_copies(spark, docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
+    copies = _stored(spark, copies.distinct(), "near-copies")
     rows = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"))
-    return rows.join(extra.distinct(), F.col("_id") == F.col("_copy"), "left_anti").select("_row.*")
+    # Whole rows then needn't be shuffled.
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
+    return rows.join(copies, F.col("_id") == F.col("_copy"), "left_anti").select("_row.*")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
