@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Gets the texts of one batch (null replaced by the empty text) and returns one array for each new column.
+from .words import slices, text_buffers
+
+#: Bytes of text that are worked on at a time, as results can be larger than texts.
+PART_BYTES = 4 << 20
+
+#: Gets the texts of one part (null replaced by the empty text) and returns one array for each new column.
 Computed = Callable[[pa.Array], Sequence[pa.Array]]
 
 
 def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare: Callable[[], Computed]) -> DataFrame:
     """Columns `row` (a struct of the columns `keep`, all if None) and `found` (a struct of the new ones).
 
-    `prepare` runs once in each task, so that what it sets up is shared by the task's batches. The two
+    `prepare` runs once in each task, so that what it sets up serves all of the task's texts. The two
     structs keep names apart, whatever columns `docs` has.
     """
     kept = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)])
@@ -26,9 +31,11 @@ def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for batch in batches:
-            found = compute(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(list(found), names)],
-                                             ["row", "found"])
+        for whole in batches:
+            for a, b in slices(text_buffers(whole.column("text"))[1], PART_BYTES):
+                batch = whole.slice(a, b - a)
+                found = compute(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(list(found), names)],
+                                                 ["row", "found"])
 
     return rows.mapInArrow(run, StructType().add("row", rows.schema["row"].dataType).add("found", fields))
