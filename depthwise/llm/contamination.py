@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .columns import from_texts
-from .words import ALPHANUMERIC, hashed_words, slices, text_buffers
+from .words import ALPHANUMERIC, equal_runs, hashed_words, slices, text_buffers
 
 WINDOW = 13
 #: UTF-8 bytes of benchmark text that are searched, and so broadcast, at a time.
@@ -99,9 +99,8 @@ def find_windows(hashes: np.ndarray, first: np.ndarray, windows: Windows) -> tup
     at, rare = _members(hashes, windows.rare)
     counts = windows.first[rare + 1] - windows.first[rare]
     # A common word can be the rarest of many windows; the pairs are tried in parts of bounded size.
-    cut = np.flatnonzero(np.diff(np.append(-1, np.cumsum(counts) >> 20)))
     found = []
-    for low, high in zip(cut, np.append(cut[1:], len(at)), strict=True):
+    for low, high in zip(*equal_runs(np.cumsum(counts) >> 20), strict=True):
         window = _ranges(windows.first[rare[low:high]], counts[low:high])
         position = np.repeat(at[low:high], counts[low:high])
         start = position - windows.place[window]
