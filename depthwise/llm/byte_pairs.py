@@ -112,37 +112,48 @@ class BytePairs:
                     token.append(-1)
                 node = following
             token[node] = i
-        count = len(children)
-        self._next = np.zeros((count, 256), np.int32)
-        link, longest, shorter = [0] * count, [0] * count, [0] * count
+        edges = sorted((node << 8 | byte, child) for node, below in enumerate(children) for byte, child in below.items())
+        self._edges, self._targets = (np.array(column, np.int64) for column in zip(*edges, strict=True))
+        self._link = np.zeros(len(children), np.int64)
+        longest, shorter = [0] * len(children), [0] * len(children)
         level = [0]
         while level:
-            below = []
-            for node in level:
-                row = self._next[node]
-                if node:
-                    row[:] = self._next[link[node]]
-                    longest[node] = node if token[node] >= 0 else longest[link[node]]
-                    shorter[node] = longest[link[node]]
-                for byte, child in children[node].items():
-                    link[child] = int(row[byte]) if node else 0
-                    row[byte] = child
-                    below.append(child)
+            parents = [node for node in level for _ in children[node]]
+            below = [child for node in level for child in children[node].values()]
+            if level != [0] and below:
+                read = np.array([byte for node in level for byte in children[node]], np.int64)
+                self._link[below] = self._advance(self._link[parents], read)
+            for node in below:
+                link = int(self._link[node])
+                longest[node] = node if token[node] >= 0 else longest[link]
+                shorter[node] = longest[link]
             level = below
         self._token, self._longest, self._shorter = np.array(token), np.array(longest), np.array(shorter)
 
+    def _advance(self, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """States after one more byte: the longest suffix, with that byte, that begins a token."""
+        out, open_ = np.zeros(len(state), np.int64), np.arange(len(state))
+        while len(open_):
+            keys = state << 8 | byte
+            at = np.minimum(np.searchsorted(self._edges, keys), len(self._edges) - 1)
+            found = self._edges[at] == keys
+            out[open_[found]] = self._targets[at[found]]
+            on = ~found & (state > 0)
+            open_, state, byte = open_[on], self._link[state[on]], byte[on]
+        return out
+
     def encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces data[start:end] one after the other, and how many each has."""
         order = np.argsort(starts - ends, kind="stable")
         length = (ends - starts)[order]
         begin = np.cumsum(length) - length
         last, count = np.zeros(length.sum(), np.int64), np.zeros(length.sum(), np.int64)
-        source, state = starts[order], np.zeros(len(order), np.int32)
+        source, state = starts[order], np.zeros(len(order), np.int64)
         active = len(order)
         for i in range(int(length[0]) if len(length) else 0):
             while length[active - 1] <= i:
                 active = int(np.searchsorted(-length, -i, side="left"))
-            state = self._next[state[:active], data[source[:active] + i]]
+            state = self._advance(state[:active], data[source[:active] + i].astype(np.int64))
             node, open_ = self._longest[state], np.arange(active)
             while len(open_):
                 token = self._token[node]

@@ -14,7 +14,7 @@ from .words import slices, text_buffers
 #: Bytes of text that are worked on at a time, as results can be larger than texts.
 PART_BYTES = 4 << 20
 
-#: Gets the texts of one part (null replaced by the empty text) and returns one array for each new column.
+#: Gets the texts of one part (some may be null) and returns one array for each new column.
 Computed = Callable[[pa.Array], Sequence[pa.Array]]
 
 
@@ -24,18 +24,20 @@ def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare
     `prepare` runs once in each task, so that what it sets up serves all of the task's texts. The two
     structs keep names apart, whatever columns `docs` has.
     """
-    kept = F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)])
-    rows = docs.select(kept.alias("row"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    keep = list(docs.columns if keep is None else keep)
+    kept = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
+    rows = docs.select(kept) if "text" in keep else docs.select(kept, "text")
     fields = StructType.fromDDL(schema)
     names = fields.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for whole in batches:
-            for a, b in slices(text_buffers(whole.column("text"))[1], PART_BYTES):
-                batch = whole.slice(a, b - a)
-                found = compute(batch.column("text"))
-                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.StructArray.from_arrays(list(found), names)],
+        for batch in batches:
+            row = batch.column("row")
+            text = row.field("text") if "text" in keep else batch.column("text")
+            for a, b in slices(text_buffers(text)[1], PART_BYTES):
+                found = compute(text.slice(a, b - a))
+                yield pa.RecordBatch.from_arrays([row.slice(a, b - a), pa.StructArray.from_arrays(list(found), names)],
                                                  ["row", "found"])
 
     return rows.mapInArrow(run, StructType().add("row", rows.schema["row"].dataType).add("found", fields))

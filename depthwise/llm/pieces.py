@@ -101,7 +101,7 @@ class PieceEncoder:
     """
 
     def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                 special: dict[str, int], remember: int = 3_000_000):
+                 special: dict[str, int], remember: int = 1_000_000):
         self._encode, self._remember = encode, remember
         self._special = {text.encode(): i for text, i in special.items()}
         self._forget()

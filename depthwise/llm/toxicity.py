@@ -262,7 +262,7 @@ def _scorer(shared: Broadcast):
     def judge(term: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
         key = term.tobytes() + weight.tobytes()
         if key not in seen:
-            if len(seen) > 100_000:
+            if len(seen) > 10_000:
                 seen.clear()
             near, cosines = model.index.nearest(term, weight, NEIGHBOURS)
             evidence = [{"doc_id": int(model.ids[i]), "similarity": float(c), "toxic": int(model.toxic[i])}
