@@ -33,6 +33,8 @@ def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
+            # Arrow keeps freed memory, and the task shares its machine's memory with others.
+            pa.default_memory_pool().release_unused()
             row = batch.column("row")
             text = row.field("text") if "text" in keep else batch.column("text")
             for a, b in slices(text_buffers(text)[1], PART_BYTES):

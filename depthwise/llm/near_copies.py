@@ -44,7 +44,7 @@ from .words import SPACED, equal_runs, hashed_words, mix, runs_of_words, slices,
 
 SHINGLE = 5
 #: Shingles that one owner counts, about; and the most that are compared in one tile.
-OWNED = 4_000_000
+OWNED = 3_000_000
 TILE = 6_000_000
 #: Frequent shingles that every task knows.
 MOST_FREQUENT = 200_000
@@ -85,6 +85,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The set of each document, and shingles that are frequent in this task, without a document."""
     names = ["doc_id", "size", "set_id", "n"]
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         documents, most = len(batch), max(20, len(batch) // 100)
         kept: list[np.ndarray] = []
         for a, shingles, first in shingle_sets(batch.column("text")):
@@ -94,7 +95,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(ids.view(np.int64)), pa.nulls(len(ids), pa.int64())], names)
             kept.append(shingles)
         if documents >= most and kept:
-            every = np.sort(np.concatenate(kept))
+            every = np.concatenate(kept)
+            kept.clear()
+            every.sort()
             # A shingle with `most` copies has one at every `most`-th place or next to it.
             likely = np.unique(every[:: most])
             count = np.searchsorted(every, likely, side="right") - np.searchsorted(every, likely)
@@ -109,6 +112,7 @@ def _spread(frequent: Broadcast, owners: int, batches: Iterator[pa.RecordBatch])
     seen: set[int] = set()
     common = frequent.value
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for _, shingles, first in shingle_sets(batch.column("text")):
             ids, sizes = _set_ids(shingles, first), np.diff(first)
             fresh = np.zeros(len(ids), dtype=bool)
@@ -170,6 +174,7 @@ def _shared(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                 of.append(place)
     if not known:
         return
+    pa.default_memory_pool().release_unused()
     set_of, size_of = np.concatenate(sets), np.concatenate(sizes)
     if owned:
         shingles, place = (np.concatenate(x) for x in zip(*owned, strict=True))
