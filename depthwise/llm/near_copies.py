@@ -249,9 +249,13 @@ def subsets_listed(size: int, shared: int | None = None) -> int:
 
 
 def _keys(boundary: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What sets are found by: `proof` for subsets, which prove a link, else the first few shingles."""
+    """What sets are found by: subsets of the size to share with a partner, or the first few shingles.
+
+    `side` is 0 for shingles. A subset proves a link to sets that list it for this set's size: 1 if the partner
+    is as large, 2 if it's larger and 3 if it's smaller.
+    """
     for batch in batches:
-        keys, sets, proofs = [], [], []
+        keys, sets, sides = [], [], []
         for set_id, size, raw in zip(*(batch.column(c) for c in ("set_id", "size", "shingles")), strict=True):
             size, shingles = size.as_py(), np.frombuffer(raw.as_buffer(), np.uint64)
             if size <= boundary:
@@ -262,17 +266,17 @@ def _keys(boundary: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                     pair = np.uint64(min(size, other) << 32 | max(size, other))
                     found = mix(mix(shingles)[chosen].sum(axis=1, dtype=np.uint64) + pair)
                     keys.append(found)
-                    proofs.append(np.ones(len(found), dtype=bool))
+                    sides.append(np.full(len(found), 1 if size == other else 2 if size < other else 3))
                     sets.append(np.full(len(found), set_id.as_py()))
             if 5 * size >= 4 * (boundary + 1):
                 found = shingles[: len(shingles) - -(-4 * size // 5) + 1]
                 keys.append(found)
-                proofs.append(np.zeros(len(found), dtype=bool))
+                sides.append(np.zeros(len(found), np.int64))
                 sets.append(np.full(len(found), set_id.as_py()))
         if keys:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)),
-                                              pa.array(np.concatenate(proofs)), pa.array(np.concatenate(sets))],
-                                             ["key", "proof", "set_id"])
+                                              pa.array(np.concatenate(sides), pa.int32()), pa.array(np.concatenate(sets))],
+                                             ["key", "side", "set_id"])
 
 
 def links_within(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -355,9 +359,12 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def linked_sets(spark: SparkSession, candidates: DataFrame) -> DataFrame:
     """Links (a, b) between sets (set_id, size, shingles) that connect each group of similar sets."""
     keys = _stored(spark, candidates.mapInArrow(partial(_keys, _boundary(candidates)),
-                                                "key long, proof boolean, set_id long"), "set-keys")
-    proven = _stars(keys.where("proof"), "key")
-    clusters = connected_components(spark, _stars(keys.where("not proof"), "key"))
+                                                "key long, side int, set_id long"), "set-keys")
+    same = Window.partitionBy("key")
+    smaller, larger = (F.min(F.when(F.col("side") != k, F.col("set_id"))).over(same) for k in (3, 2))
+    proven = (keys.where("side > 0").select("set_id", F.when(F.col("side") == 2, larger).otherwise(smaller).alias("a"))
+              .where("set_id != a").select("a", F.col("set_id").alias("b")).distinct())
+    clusters = connected_components(spark, _stars(keys.where("side = 0"), "key"))
     clusters = _stored(spark, clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "clusters")
     # The sets' shingles then needn't move before they go to their tiles.
     placed = candidates.join(F.broadcast(clusters) if clusters.count() <= BROADCAST_ROWS else clusters, "set_id")
