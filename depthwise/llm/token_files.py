@@ -110,7 +110,8 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = read_token_files(spark, path).select("*", F.col("_metadata.file_path").alias("file"))
     rows = stored.mapInArrow(_checksums, "doc_id long, n_tokens long, file string, ids_crc32 long")
-    files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    # This reads the lengths only, not the ids.
+    files = stored.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before_file"))
     within = Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32") \
