@@ -22,8 +22,8 @@ DEPTH_FLAG_MASK = 1796
 
 # One CIGAR operation: a length followed by one of the nine operation letters.
 CIGAR_OP_PATTERN = "([0-9]+)([MIDNSHP=X])"
-# A whole CIGAR string made only of such operations.
-CIGAR_PATTERN = "^([0-9]+[MIDNSHP=X])+$"
+# A whole CIGAR string made only of such operations. Possessive repeats need no stack, however many there are.
+CIGAR_PATTERN = "^(?:[0-9]++[MIDNSHP=X])++$"
 
 
 def flag_set(bit: int, flags="flags") -> Column:

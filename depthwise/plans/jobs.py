@@ -49,7 +49,8 @@ def run_low_coverage_regions(spark: SparkSession, folder: str, out_dir: str,
                              threshold: int = LOW_THRESHOLD) -> list[str]:
     """Write ``coverage_regions_<sample>`` per sample and ``coverage_regions_intersection``.
 
-    The intersection file is written when the alignments hold two or more samples.
+    The intersection file is written when the alignments hold two or more samples. A set without
+    regions gets an empty file.
     """
     t = tables(spark, folder)
     per_sample = materialize(spark, low_merged(t, threshold), "low-regions")
@@ -58,7 +59,10 @@ def run_low_coverage_regions(spark: SparkSession, folder: str, out_dir: str,
               .select(F.lit("intersection").alias("region_set"), "contigName", "start", "end"))
     sets = per_sample.select(F.col("sample_id").alias("region_set"), "contigName", "start", "end") \
         .unionByName(common)
-    return write_region_sets(sets, "region_set", out_dir, lambda v: f"coverage_regions_{v}")
+    names = [r.sample_id for r in t.alignments.select("sample_id").distinct().collect() if r.sample_id is not None]
+    names += ["intersection"] if len(names) >= 2 else []
+    return write_region_sets(sets, "region_set", out_dir, lambda v: f"coverage_regions_{v}",
+                             expected=[f"coverage_regions_{name}" for name in names])
 
 
 def run_low_mappability_overlap(spark: SparkSession, folder: str, out_dir: str,

@@ -26,13 +26,14 @@ def _fs_path(spark, path: str):
     return fs, p
 
 
-def _write_single(df: DataFrame, dest: str, writer) -> str:
+def _write_single(df: DataFrame, dest: str, writer, order: tuple[str, ...] = ()) -> str:
+    """Write one file, sorted by ``order`` if given: the rows are sorted where they have come together."""
     spark = df.sparkSession
     fs, dest_path = _fs_path(spark, dest)
     if fs.exists(dest_path):
         raise FileExistsError(dest)
     staging = f"{dest}.staging-{uuid.uuid4().hex[:12]}"
-    writer(df.coalesce(1), staging)
+    writer(df.repartition(1).sortWithinPartitions(*order) if order else df.coalesce(1), staging)
     sfs, staging_path = _fs_path(spark, staging)
     parts = [s.getPath() for s in sfs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
@@ -73,10 +74,10 @@ def sorted_regions(regions: DataFrame, merge: bool = True, merge_overlaps: bool
 def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file: bool = True,
                   merge_overlaps: bool = False) -> str:
     """Write a region file (TSV, no header, sorted, neighbours merged)."""
-    out = sorted_regions(regions, merge, merge_overlaps)
     if single_file:
-        return _write_single(out, path, _tsv)
-    _tsv(out, path)
+        merged = _merged(regions.select("contigName", "start", "end"), ["contigName"], merge, merge_overlaps)
+        return _write_single(merged, path, _tsv, ("contigName", "start", "end"))
+    _tsv(sorted_regions(regions, merge, merge_overlaps), path)
     return path
 
 

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from depthwise.plans import coverage, jobs, reads, regions, sql_functions
+from depthwise.plans import annotation, coverage, jobs, reads, regions, sql_functions
 from depthwise.sinks.files import write_regions, write_table
 from depthwise.sources.ingest import quarantined_reads, run_ingest
 from depthwise.sources.tables import read_table
@@ -75,10 +75,13 @@ def test_gene_and_exon_jobs_write_their_files(spark, data_dir):
         assert os.path.isfile(os.path.join(out, name)), name
     with open(os.path.join(out, "exon_summary.csv")) as fh:
         assert fh.readline().strip() == "chromosome,strand,gene,exon,transcript,exon_coverage"
-    plus = {(c, int(s), int(e)) for c, s, e in read_tsv(os.path.join(out, "low_coverage_genes_pos"))}
-    frags = spark.createDataFrame(
-        [(c, s, e) for c, s, e in plus], "contigName string, start int, end int")
-    assert frags.count() == len(plus) > 0
+    by_strand = {s: {r for r in read_tsv(os.path.join(out, f"low_coverage_genes_{s}"))} for s in ("pos", "neg")}
+    assert by_strand["pos"] and by_strand["neg"] and by_strand["pos"] != by_strand["neg"]
+    genes = annotation.gtf_genes(spark, folder).collect()
+    for name, strand in (("pos", "+"), ("neg", "-")):
+        own = [(g.contigName, g.start, g.end) for g in genes if g.strand == strand]
+        for contig, start, end in by_strand[name]:
+            assert any(c == contig and s <= int(start) and int(start) <= e for c, s, e in own), (name, contig, start, end)
 
 
 def test_gene_summary_job_counts_closed_lengths_when_asked(spark, data_dir):

@@ -305,3 +305,12 @@ def test_broadcast_side_only_within_measured_size(spark, side, limit, expect_bro
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert ("BroadcastHashJoin" in plan) == expect_broadcast
     assert rows == brute_pairs(left, right, 1, 0)
+
+
+def test_long_and_unaligned_cigars(spark):
+    from depthwise.functions.cigar import aligned_stretches, is_valid_cigar
+
+    rows = spark.createDataFrame([(1, "1M1I" * 20_000), (2, "10S"), (3, "5M3"), (4, "")], "pos int, cigar string")
+    got = {r.pos: r.ok for r in rows.select("pos", is_valid_cigar().alias("ok")).collect()}
+    assert got == {1: True, 2: True, 3: False, 4: False}
+    assert rows.where("pos = 2").select(aligned_stretches().alias("s")).first().s == []
