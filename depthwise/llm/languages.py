@@ -27,6 +27,8 @@ from .words import slices, text_buffers
 
 #: n-grams are hashed to this many places.
 PLACES = 1 << 14
+#: Texts in one matrix of presence vectors, however short they are.
+MATRIX_TEXTS = 512
 EXAMPLES = 6_000
 LANDMARKS = 400
 RIDGE = 1e-3
@@ -91,7 +93,7 @@ def fit(found: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
 
 def _bits(texts: pa.Array):
     data, offsets = text_buffers(texts)
-    packed = [np.packbits(presence(data, offsets[a : b + 1]), axis=1) for a, b in slices(offsets)]
+    packed = [np.packbits(presence(data, offsets[a : b + 1]), axis=1) for a, b in slices(offsets, texts=MATRIX_TEXTS)]
     return (pa.array([row.tobytes() for part in packed for row in part], pa.binary()),)
 
 
@@ -111,7 +113,7 @@ def _predictor(model: Broadcast):
     def predict(texts: pa.Array):
         data, offsets = text_buffers(texts)
         best, score = [], []
-        for a, b in slices(offsets):
+        for a, b in slices(offsets, texts=MATRIX_TEXTS):
             values = model.value.decisions(presence(data, offsets[a : b + 1]))
             if values.shape[1]:
                 shares = np.exp(6 * (values - values.max(axis=1, keepdims=True)))

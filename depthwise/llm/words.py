@@ -89,12 +89,12 @@ def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begin, np.append(begin[1:], len(values))
 
 
-def slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of at most 65,536 values of about `most` bytes together; one value is never divided."""
+def slices(offsets: np.ndarray, most: int = SLICE_BYTES, texts: int = SLICE_TEXTS) -> Iterator[tuple[int, int]]:
+    """Ranges of at most `texts` values of about `most` bytes together; one value is never divided."""
     first = 0
     while first < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[first] + most, side="right")) - 1
-        last = min(max(last, first + 1), first + SLICE_TEXTS, len(offsets) - 1)
+        last = min(max(last, first + 1), first + texts, len(offsets) - 1)
         yield first, last
         first = last
 
