@@ -71,17 +71,26 @@ class LanguageModel:
         return found.astype(np.float32) @ self.weights / norms[:, None] + self.bias
 
 
-def fit(found: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
-    """Kernel ridge regression of each label against the others on landmarks taken evenly from the rows."""
+def _scaled(bits: np.ndarray) -> np.ndarray:
+    """Presence vectors of length 1, from rows of bits."""
+    found = np.unpackbits(bits, axis=1).astype(np.float32)
+    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+
+
+def fit(bits: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel:
+    """Kernel ridge regression of each label against the others on landmarks taken evenly from the rows.
+
+    `bits` holds a presence vector in each row, eight places a byte. Only a few rows at a time are unpacked.
+    """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((PLACES, 0), np.float32), np.zeros(0, np.float32))
-    scaled = found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    marks = scaled[np.unique(np.linspace(0, len(scaled) - 1, landmarks).astype(int))]
+    marks = _scaled(bits[np.unique(np.linspace(0, len(bits) - 1, landmarks).astype(int))])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     use = values > 1e-8 * max(values.max(), 1e-8)
     to_features = vectors[:, use] / np.sqrt(values[use])
-    features = (scaled @ marks.T) @ to_features
+    kernel = np.concatenate([_scaled(bits[k : k + MATRIX_TEXTS]) @ marks.T for k in range(0, len(bits), MATRIX_TEXTS)])
+    features = kernel @ to_features
     wanted = np.array([[label == language for language in languages] for label in labels], dtype=np.float64)
     mean, bias = features.mean(axis=0), wanted.mean(axis=0)
     centred = features - mean
@@ -104,7 +113,7 @@ def learn(examples: DataFrame, most: int = EXAMPLES) -> LanguageModel:
     found = from_texts(rows, ["doc_id", "lang"], "bits binary", lambda: _bits).select("row.*", "found.bits")
     got = sorted((r.doc_id or 0, r.lang, bytes(r.bits)) for r in found.collect())
     bits = np.frombuffer(b"".join(r[2] for r in got), np.uint8).reshape(len(got), PLACES // 8)
-    return fit(np.unpackbits(bits, axis=1).astype(np.float32), [r[1] for r in got])
+    return fit(bits, [r[1] for r in got])
 
 
 def _predictor(model: Broadcast):
