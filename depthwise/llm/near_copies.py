@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .columns import PART_BYTES
 from .components import connected_components
 from .words import SPACED, equal_runs, hashed_words, mix, runs_of_words, slices, text_buffers
 
@@ -46,6 +47,8 @@ SHINGLE = 5
 #: Shingles that one owner counts, about; and the most that are compared in one tile.
 OWNED = 3_000_000
 TILE = 6_000_000
+#: Entries of inverted lists that are read at a time.
+LISTED = 500_000
 #: Frequent shingles that every task knows.
 MOST_FREQUENT = 200_000
 #: Tables of two numbers a row are broadcast up to this length.
@@ -152,91 +155,108 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 _LOW = np.uint64((1 << 56) - 1)
 
 
+def _numbered(tables: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct sets of several lists, their sizes, and for each entry of the lists the number of its set."""
+    sets, first, number = np.unique(np.concatenate(tables), return_index=True, return_inverse=True)
+    return sets, np.concatenate(sizes)[first], number.astype(np.int32)
+
+
 def _shared(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one owner's shingles those of several sets, packed by the task that gathers the set.
 
     A shingle's new number begins with its frequency, so that numbers ascend from rare to frequent.
     """
     columns = ("usual", "shingles", "sets", "sizes", "counts")
-    owned, numbers, sets, sizes, of, known = [], [], [], [], [], 0
+    owned, numbers, tables, sizes, of, known = [], [], [], [], [], 0
     for batch in batches:
         for usual, packed, own, size, counts in zip(*(batch.column(c) for c in columns), strict=True):
             raw, counts = packed.as_buffer(), np.frombuffer(counts.as_buffer(), np.uint32)
-            sets.append(np.frombuffer(own.as_buffer(), np.uint64))
+            tables.append(np.frombuffer(own.as_buffer(), np.uint64))
             sizes.append(np.frombuffer(size.as_buffer(), np.uint32))
             place = np.repeat(np.arange(known, known + len(counts), dtype=np.int32), counts)
             known += len(counts)
             if usual.as_py():
-                high = np.frombuffer(raw, np.uint32, len(place)).astype(np.uint64)
-                owned.append((high << np.uint64(16) | np.frombuffer(raw, np.uint16, len(place), 4 * len(place)), place))
+                owned.append((np.frombuffer(raw, np.uint32, len(place)),
+                              np.frombuffer(raw, np.uint16, len(place), 4 * len(place)), place))
             else:
                 numbers.append(np.uint64(255 << 56) | mix(np.frombuffer(raw, np.uint64)) & _LOW)
                 of.append(place)
     if not known:
         return
-    pa.default_memory_pool().release_unused()
-    set_of, size_of = np.concatenate(sets), np.concatenate(sizes)
-    if owned:
-        shingles, place = (np.concatenate(x) for x in zip(*owned, strict=True))
-        del owned
+    sets, sizes, number_of = _numbered(tables, sizes)
+    # Sets of one gatherer become neighbours.
+    gatherer = (sets % np.uint64(owners)).astype(np.int64)
+    order = np.argsort(gatherer, kind="stable")
+    moved = np.empty(len(order), np.int32)
+    moved[order] = np.arange(len(order), dtype=np.int32)
+    sets, sizes, gatherer, number_of = sets[order], sizes[order], gatherer[order], moved[number_of]
+    of = [number_of[place] for place in of]
+    # Equal shingles have the same first two bits, so a quarter of them is compared at a time.
+    for quarter in range(4 if owned else 0):
+        mine = [high >> np.uint32(30) == quarter for high, _, _ in owned]
+        shingles = np.concatenate([high[m].astype(np.uint64) << np.uint64(16) | low[m]
+                                   for m, (high, low, _) in zip(mine, owned, strict=True)])
+        own = np.concatenate([number_of[place[m]] for m, (_, _, place) in zip(mine, owned, strict=True)])
+        if not len(own):
+            continue
         order = np.argsort(shingles)
-        shingles, place = shingles[order], place[order]
-        del order
-        own = set_of[place]
+        shingles, own = shingles[order], own[order]
         begin, end = equal_runs(shingles)
         count = end - begin
         several = np.repeat(np.minimum.reduceat(own, begin) != np.maximum.reduceat(own, begin), count)
         frequency = np.repeat(np.minimum(count, 254), count)[several].astype(np.uint64)
         numbers.append(frequency << np.uint64(56) | mix(shingles[several]) & _LOW)
-        of.append(place[several])
-        del shingles, own
-    number, place = np.concatenate(numbers), np.concatenate(of)
-    own, size = set_of[place], size_of[place]
-    if not len(own):
+        of.append(own[several])
+    del owned
+    if not numbers:
         return
-    order = np.argsort(own)
-    number, own, size = number[order], own[order], size[order]
-    begin, end = equal_runs(own)
-    count = end - begin
-    gatherer = (own[begin] % np.uint64(owners)).astype(np.int64)
-    by = np.argsort(gatherer, kind="stable")
-    for a, b in zip(*equal_runs(gatherer[by]), strict=True):
-        some = by[a:b]
-        before = np.cumsum(count[some]) - count[some]
-        at = np.arange(count[some].sum()) + np.repeat(begin[some] - before, count[some])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([int(gatherer[some[0]])], pa.int32()), pa.array([number[at].tobytes()], pa.binary()),
-             pa.array([own[begin[some]].tobytes()], pa.binary()),
-             pa.array([size[begin[some]].astype(np.uint32).tobytes()], pa.binary()),
-             pa.array([count[some].astype(np.uint32).tobytes()], pa.binary())],
-            ["owner", "shingles", "sets", "sizes", "counts"])
+    numbers, own = np.concatenate(numbers), np.concatenate(of)
+    numbers = numbers[np.argsort(own)]
+    count = np.bincount(own, minlength=len(sets))
+    ends = np.append(0, np.cumsum(count))
+    for a, b in zip(*equal_runs(gatherer), strict=True):
+        some = np.flatnonzero(count[a:b]) + a
+        if len(some):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(gatherer[a])], pa.int32()), pa.array([numbers[ends[a] : ends[b]].tobytes()], pa.binary()),
+                 pa.array([sets[some].tobytes()], pa.binary()),
+                 pa.array([sizes[some].astype(np.uint32).tobytes()], pa.binary()),
+                 pa.array([count[some].astype(np.uint32).tobytes()], pa.binary())],
+                ["owner", "shingles", "sets", "sizes", "counts"])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets that can have a link, with their size and their shared shingles from rare to frequent."""
-    parts = []
+    columns = ("shingles", "sets", "sizes", "counts")
+    numbers, tables, sizes, of, known = [], [], [], [], 0
     for batch in batches:
-        for numbers, sets, sizes, counts in zip(*(batch.column(c) for c in ("shingles", "sets", "sizes", "counts")),
-                                                strict=True):
+        for packed, own, size, counts in zip(*(batch.column(c) for c in columns), strict=True):
             counts = np.frombuffer(counts.as_buffer(), np.uint32)
-            parts.append((np.frombuffer(numbers.as_buffer(), np.uint64),
-                          np.repeat(np.frombuffer(sets.as_buffer(), np.uint64), counts),
-                          np.repeat(np.frombuffer(sizes.as_buffer(), np.uint32), counts)))
-    if not parts:
+            numbers.append(np.frombuffer(packed.as_buffer(), np.uint64))
+            tables.append(np.frombuffer(own.as_buffer(), np.uint64))
+            sizes.append(np.frombuffer(size.as_buffer(), np.uint32))
+            of.append(np.repeat(np.arange(known, known + len(counts), dtype=np.int32), counts))
+            known += len(counts)
+    if not known:
         return
-    numbers, sets, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
-    del parts
-    order = np.argsort(sets)
-    sets, numbers, sizes = sets[order], numbers[order], sizes[order]
-    rows = []
-    for a, b in zip(*equal_runs(sets), strict=True):
-        if 5 * (b - a) >= 4 * int(sizes[a]):
-            shared = np.unique(numbers[a:b])
-            if 5 * len(shared) >= 4 * int(sizes[a]):
-                rows.append((int(sets[a].view(np.int64)), int(sizes[a]), shared.tobytes()))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-         pa.array([r[2] for r in rows], pa.binary())], ["set_id", "size", "shingles"])
+    sets, sizes, number_of = _numbered(tables, sizes)
+    own = number_of[np.concatenate(of)]
+    del of
+    order = np.argsort(own)
+    numbers = np.concatenate(numbers)[order]
+    del order
+    count = np.bincount(own, minlength=len(sets))
+    ends, sizes = np.cumsum(count), sizes.astype(np.int64)
+    likely = np.flatnonzero(5 * count >= 4 * sizes)
+    for a, b in slices(np.append(0, np.cumsum(8 * count[likely])), PART_BYTES):
+        rows = []
+        for k in likely[a:b]:
+            shared = np.unique(numbers[ends[k] - count[k] : ends[k]])
+            if 5 * len(shared) >= 4 * sizes[k]:
+                rows.append((int(sets[k].view(np.int64)), int(sizes[k]), shared.tobytes()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+             pa.array([r[2] for r in rows], pa.binary())], ["set_id", "size", "shingles"])
 
 
 def _partner_overlaps(size: int) -> list[tuple[int, int]]:
@@ -281,11 +301,16 @@ def _keys(boundary: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def links_within(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect all sets which any links connect, found by scanning inverted lists."""
-    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    of = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every)
+    listed, every = of[order], every[order]
+    begin, end = equal_runs(every)
+    shingle = np.empty(len(every), np.int32)
+    shingle[order] = np.repeat(np.arange(len(begin), dtype=np.int32), end - begin)
+    begin = np.append(begin, len(every))
+    del every, order, of
     ends = np.cumsum([len(s) for s in sets])
-    order = np.argsort(shingle, kind="stable")
-    listed, begin = of[order], np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
     reached, alive, links = np.zeros(len(sets), dtype=bool), len(sets), []
     for seed in np.argsort(sizes, kind="stable"):
         if reached[seed]:
@@ -295,10 +320,13 @@ def links_within(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) ->
         while waiting:
             own = waiting.pop()
             mine = shingle[ends[own] - len(sets[own]) : ends[own]]
-            count = begin[mine + 1] - begin[mine]
-            before = np.cumsum(count) - count
-            at = np.arange(count.sum()) + np.repeat(begin[mine] - before, count)
-            common = np.bincount(listed[at], minlength=len(sets))
+            common = np.zeros(len(sets), np.int64)
+            # The lists can be as long as the whole tile together, so they are read in parts.
+            lengths = np.append(0, np.cumsum(begin[mine + 1] - begin[mine]))
+            for a, b in slices(lengths, LISTED):
+                start, count = begin[mine[a:b]], np.diff(lengths[a : b + 1])
+                at = np.arange(lengths[b] - lengths[a]) + np.repeat(start - lengths[a:b] + lengths[a], count)
+                common += np.bincount(listed[at], minlength=len(sets))
             near = np.flatnonzero((common > 0) & ~reached)
             near = near[9 * common[near] >= 4 * (sizes[near] + sizes[own])]
             reached[near] = True
