@@ -20,9 +20,7 @@ FLAG_SUPPLEMENTARY = 2048
 # unmapped + secondary + QC fail + duplicate = 4 + 256 + 512 + 1024.
 DEPTH_FLAG_MASK = 1796
 
-# One CIGAR operation: a length followed by one of the nine operation letters.
-CIGAR_OP_PATTERN = "([0-9]+)([MIDNSHP=X])"
-# A whole CIGAR string made only of such operations. Possessive repeats need no stack, however many there are.
+# A whole CIGAR string: operations, each a length and one of nine letters. Possessive repeats need no stack, however many there are.
 CIGAR_PATTERN = "^(?:[0-9]++[MIDNSHP=X])++$"
 
 
@@ -49,30 +47,31 @@ def is_valid_cigar(cigar="cigar") -> Column:
     return c.rlike(CIGAR_PATTERN)
 
 
-# Walk the operations from the leftmost position: M, = and X cover positions,
-# D and N skip positions, I, S, H and P do not move.  A covering operation
-# that starts right after the previous stretch extends it, so only D and N
-# (of non-zero length) split a read into several stretches.
+# What doesn't move along the reference (I, S, H, P and lengths of zero) goes first. Then each stretch is a run of
+# skips (D, N) and the covered lengths (M, =, X) after it, so stretches never touch.
+_NO_MOVE = "[0-9]++[ISHP]|(?<![0-9])(?:0++|[0-9]{{19,}}+)[MDN=X]"
+_STRETCH = "(?:[0-9]++[DN])*+(?:[0-9]++[M=X])++"
+# Positions are added up within blocks of 128 stretches and then over the blocks: appending to one array would copy
+# it at every stretch. transform(array(x), s -> ...) computes x once for all its uses.
 _BLOCKS_SQL = """
 aggregate(
-  transform(regexp_extract_all({cigar}, '{op}', 0),
-            t -> named_struct('n', try_cast(substring(t, 1, length(t) - 1) AS BIGINT),
-                              'op', substring(t, -1, 1))),
-  named_struct('p', CAST({pos} AS BIGINT),
-               'b', CAST(array() AS ARRAY<STRUCT<start: BIGINT, end: BIGINT>>)),
-  (acc, o) -> CASE
-    WHEN o.op IN ('M', '=', 'X') AND o.n > 0 THEN named_struct(
-      'p', acc.p + o.n,
-      'b', CASE WHEN try_element_at(acc.b, -1).end + 1 = acc.p
-                THEN concat(slice(acc.b, 1, size(acc.b) - 1),
-                            array(named_struct('start', try_element_at(acc.b, -1).start,
-                                               'end', acc.p + o.n - 1)))
-                ELSE concat(acc.b, array(named_struct('start', acc.p, 'end', acc.p + o.n - 1)))
-           END)
-    WHEN o.op IN ('D', 'N') AND o.n > 0 THEN named_struct('p', acc.p + o.n, 'b', acc.b)
-    ELSE acc
-  END,
-  acc -> transform(acc.b, x -> named_struct('start', CAST(x.start AS INT), 'end', CAST(x.end AS INT))))
+  transform(array(
+    transform(regexp_extract_all(regexp_replace({cigar}, '""" + _NO_MOVE + """', ''), '""" + _STRETCH + """', 0),
+      t -> aggregate(regexp_extract_all(t, '[0-9]++[MDN=X]', 0),
+        named_struct('skip', 0L, 'cover', 0L),
+        (acc, o) -> CASE WHEN substring(o, -1, 1) IN ('D', 'N')
+          THEN named_struct('skip', acc.skip + CAST(substring(o, 1, length(o) - 1) AS BIGINT), 'cover', acc.cover)
+          ELSE named_struct('skip', acc.skip, 'cover', acc.cover + CAST(substring(o, 1, length(o) - 1) AS BIGINT))
+        END))),
+    s -> transform(sequence(0, (size(s) - 1) div 128),
+      k -> aggregate(slice(s, CAST(k * 128 + 1 AS INT), 128),
+        named_struct('p', 0L, 'b', CAST(array() AS ARRAY<STRUCT<start: BIGINT, end: BIGINT>>)),
+        (acc, x) -> named_struct('p', acc.p + x.skip + x.cover, 'b', concat(acc.b, array(
+          named_struct('start', acc.p + x.skip, 'end', acc.p + x.skip + x.cover - 1)))))))[0],
+  named_struct('p', CAST({pos} AS BIGINT), 'b', CAST(array() AS ARRAY<ARRAY<STRUCT<start: INT, end: INT>>>)),
+  (acc, k) -> named_struct('p', acc.p + k.p, 'b', concat(acc.b, array(transform(k.b,
+    x -> named_struct('start', CAST(acc.p + x.start AS INT), 'end', CAST(acc.p + x.end AS INT)))))),
+  acc -> flatten(acc.b))
 """
 
 
@@ -82,4 +81,4 @@ def aligned_stretches(pos="pos", cigar="cigar") -> Column:
     Example: pos 1 with ``5M3D5M`` gives ``[1,5]`` and ``[9,13]``; ``5S10M`` at 100
     gives ``[100,109]``.
     """
-    return F.expr(_BLOCKS_SQL.format(cigar=cigar, pos=pos, op=CIGAR_OP_PATTERN))
+    return F.expr(_BLOCKS_SQL.format(cigar=cigar, pos=pos))

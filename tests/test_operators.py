@@ -314,3 +314,28 @@ def test_long_and_unaligned_cigars(spark):
     got = {r.pos: r.ok for r in rows.select("pos", is_valid_cigar().alias("ok")).collect()}
     assert got == {1: True, 2: True, 3: False, 4: False}
     assert rows.where("pos = 2").select(aligned_stretches().alias("s")).first().s == []
+
+
+def test_stretches_equal_a_plain_walk_over_operations(spark):
+    """Random operations, lengths of zero included; 700 operations make more stretches than one block holds."""
+    import random
+    import re
+
+    def walk(pos, cigar):
+        covered = []
+        for length, op in re.findall(r"(\d+)([MIDNSHP=X])", cigar):
+            if op in "M=X" and int(length):
+                if covered and covered[-1][1] + 1 == pos:
+                    covered[-1][1] += int(length)
+                else:
+                    covered.append([pos, pos + int(length) - 1])
+            pos += int(length) if op in "M=XDN" else 0
+        return covered
+
+    pick = random.Random(1)
+    rows = [(n, "".join(f"{pick.choice([0, 1, 10, 105])}{pick.choice('MIDNSHP=XMD')}" for _ in range(operations)))
+            for n, operations in enumerate([1, 2, 5, 40, 700] * 20)]
+    rows.append((100, "10M1D" * 20_000))
+    df = spark.createDataFrame(rows, "pos int, cigar string")
+    for r in df.select("pos", "cigar", aligned_stretches().alias("s")).collect():
+        assert [[x.start, x.end] for x in r.s] == walk(r.pos, r.cigar)
