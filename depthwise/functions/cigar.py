@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 # SAM flag bits.
 FLAG_UNMAPPED = 4
+FLAG_REVERSE = 16
+FLAG_FIRST_MATE = 64
+FLAG_SECOND_MATE = 128
 FLAG_SECONDARY = 256
 FLAG_QC_FAIL = 512
 FLAG_DUPLICATE = 1024
@@ -47,6 +50,21 @@ def is_valid_cigar(cigar="cigar") -> Column:
     return c.rlike(CIGAR_PATTERN)
 
 
+def _clipped(cigar: str, pattern: str) -> Column:
+    lengths = F.regexp_extract_all(F.regexp_extract(cigar, pattern, 1), F.lit("[0-9]+"), F.lit(0))
+    return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + F.coalesce(n.try_cast("long"), F.lit(0)))
+
+
+def clipped_start(cigar="cigar") -> Column:
+    """Number of clipped bases (S, H) before the aligned ones."""
+    return _clipped(cigar, "^((?:[0-9]++[SH])*+)")
+
+
+def clipped_end(cigar="cigar") -> Column:
+    """Number of clipped bases (S, H) after the aligned ones."""
+    return _clipped(cigar, "((?:[0-9]++[SH])++)$")
+
+
 # What doesn't move along the reference (I, S, H, P and lengths of zero) goes first. Then each stretch is a run of
 # skips (D, N) and the covered lengths (M, =, X) after it, so stretches never touch.
 _NO_MOVE = "[0-9]++[ISHP]|(?<![0-9])(?:0++|[0-9]{{19,}}+)[MDN=X]"

@@ -19,6 +19,14 @@ def normalize_contig(name) -> Column:
     return F.when(c.startswith("chr"), c).otherwise(F.concat(F.lit("chr"), c))
 
 
+def raw_contig_names(contig: str) -> list[str]:
+    """The spellings that ``normalize_contig`` turns into ``contig``, for filters that a file scan can use."""
+    bare = contig.removeprefix("chr")
+    if bare == contig:
+        return []
+    return [contig] if bare.startswith("chr") else [contig, bare]
+
+
 def interval_length(start="start", end="end", closed: bool = False) -> Column:
     """Length of an interval as the summaries count it: ``end - start``.
 

@@ -5,11 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cigar import is_usable
+from ..functions.contigs import normalize_contig, raw_contig_names
 from .reads import aligned_blocks, depth_events, interval_events, usable_reads
 from .scan import SCAN_BIN_WIDTH, depth_blocks
+from .summaries import every_sample, sample_list
 
 SAMPLE_KEYS = ("sample_id", "contigName")
 
+# What a position is fit for, worst first.
+CALL_STATES = ("no_coverage", "low_coverage", "poor_mapping", "callable")
+
 
 def coverage_blocks_from_blocks(blocks: DataFrame, bin_width: int = SCAN_BIN_WIDTH) -> DataFrame:
     """Depth blocks from aligned read stretches (``sample_id, contigName, start, end``)."""
@@ -92,12 +98,59 @@ def pad_to_contig(blocks: DataFrame, contigs: DataFrame) -> DataFrame:
     return blocks.unionByName(pads)
 
 
-def restrict(blocks: DataFrame, contig: str, start: int, end: int) -> DataFrame:
-    """Blocks on one contig sharing a position with ``[start, end]``, cut to it."""
-    return (blocks
-            .where((F.col("contigName") == contig) & (F.col("start") <= end) & (F.col("end") >= start))
-            .withColumn("start", F.greatest(F.col("start"), F.lit(start)))
-            .withColumn("end", F.least(F.col("end"), F.lit(end))))
+def interval_blocks(alignments: DataFrame, contig: str, start: int, end: int) -> DataFrame:
+    """The depth blocks of every sample on one contig, cut to ``[start, end]``.
+
+    Equal to cutting ``coverage_blocks``, but only reads that begin by ``end``
+    are de-duplicated and scanned; the filters on the raw contig names and the
+    position reach the file scan.  Runs of depth 0 count as far as the
+    sample's covered range goes, which one more pass over the contig's reads
+    finds without a shuffle of reads.  In the scan the range counts 1 and each
+    stretch 2, so a sum of ``2 * depth + 1`` tells depth 0 from no coverage.
+    """
+    here = alignments.where(F.col("contig").isin(raw_contig_names(contig)))
+    # Repeated reads don't move a range's ends, so they may stay.
+    placed = here.where(is_usable()).select("read_id", "sample_id", normalize_contig("contig").alias("contigName"),
+                                            "pos", "cigar")
+    ranges = (aligned_blocks(placed).groupBy(*SAMPLE_KEYS)
+              .agg(F.greatest(F.min("start"), F.lit(start)).alias("start"),
+                   F.least(F.max("end"), F.lit(end)).alias("end"))
+              .where(F.col("start") <= F.col("end")))
+    near = aligned_blocks(usable_reads(here.where(F.col("pos") <= end)))
+    inside = (near.where((F.col("start") <= end) & (F.col("end") >= start))
+              .select(*SAMPLE_KEYS, F.greatest("start", F.lit(start)).alias("start"),
+                      F.least("end", F.lit(end)).alias("end")))
+    both = ranges.withColumn("_w", F.lit(1)).unionByName(inside.withColumn("_w", F.lit(2)))
+    return (depth_blocks(interval_events(both, SAMPLE_KEYS, "_w"), SAMPLE_KEYS)
+            .where(F.col("coverage") > 0)
+            .withColumn("coverage", F.shiftright("coverage", 1)))
+
+
+def callable_regions(alignments: DataFrame, contigs: DataFrame, min_depth: int, min_mapq: int) -> DataFrame:
+    """Every contig of every sample, tiled into maximal runs of one state of ``CALL_STATES``.
+
+    A position has no coverage, depth below ``min_depth``, enough reads but
+    fewer than ``min_depth`` with a mapping quality of ``min_mapq``, or is
+    callable.  One scan sums both depths: a well mapped read also counts in
+    the upper 32 bits.  A second one joins runs of equal state, whose changes
+    cancel where they touch, and fills the contigs up.
+    """
+    stretches = aligned_blocks(usable_reads(alignments, extra=("mapq",)), extra=("mapq",))
+    good = F.when(F.col("mapq") >= min_mapq, F.lit((1 << 32) + 1)).otherwise(F.lit(1))
+    runs = depth_blocks(interval_events(stretches.withColumn("_w", good), SAMPLE_KEYS, "_w"), SAMPLE_KEYS)
+    depth, well_mapped = F.col("coverage").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftright("coverage", 32)
+    state = (F.when(depth == 0, 0).when(depth < min_depth, 1).when(well_mapped < min_depth, 2).otherwise(3))
+    whole = contigs.select(F.col("contig_name").alias("contigName"), F.col("length").cast("int").alias("length"))
+    inside = (runs.withColumn("_w", state).where(F.col("_w") > 0).join(whole, "contigName")
+              .where(F.col("start") <= F.col("length"))
+              .select(*SAMPLE_KEYS, "start", F.least("end", "length").alias("end"), "_w"))
+    grid = every_sample(sample_list(alignments), whole).select(
+        *SAMPLE_KEYS, F.lit(1).alias("start"), F.col("length").alias("end"), F.lit(len(CALL_STATES)).alias("_w"))
+    names = F.array(*[F.lit(s) for s in CALL_STATES])
+    return (depth_blocks(interval_events(grid.unionByName(inside), SAMPLE_KEYS, "_w"), SAMPLE_KEYS)
+            .where(F.col("coverage") >= len(CALL_STATES))
+            .select(*SAMPLE_KEYS, "start", "end",
+                    F.get(names, (F.col("coverage") - len(CALL_STATES)).cast("int")).alias("state")))
 
 
 def low_blocks(blocks: DataFrame, threshold) -> DataFrame:

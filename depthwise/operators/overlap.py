@@ -113,19 +113,3 @@ def overlap_join(left: DataFrame, right: DataFrame, keys=("contigName",), *,
     if right_bounds:
         out += [F.col("_rs").alias(right_bounds[0]), F.col("_re").alias(right_bounds[1])]
     return pairs.select(*out)
-
-
-def contained_in(inner: DataFrame, outer: DataFrame, keys=("contigName",),
-                 bin_width: int = OVERLAP_BIN_WIDTH) -> DataFrame:
-    """Rows of ``inner`` lying wholly inside some row of ``outer`` (one output row per pair).
-
-    Columns of ``inner`` are kept; ``outer`` contributes only its bounds to the test.
-    """
-    keys = list(keys)
-    o = outer.select(*keys, F.col("start"), F.col("end"))
-    pairs = overlap_join(inner, o, keys, intersection=False,
-                         left_bounds=("_in_s", "_in_e"), right_bounds=("_out_s", "_out_e"),
-                         bin_width=bin_width)
-    kept = pairs.where((F.col("_out_s") <= F.col("_in_s")) & (F.col("_in_e") <= F.col("_out_e")))
-    other = [c for c in inner.columns if c not in ("start", "end")]
-    return kept.select(*other, F.col("_in_s").alias("start"), F.col("_in_e").alias("end"))

@@ -23,34 +23,47 @@ def distinct_reads(alignments: DataFrame, *columns: str) -> DataFrame:
     return alignments.select(*cols).distinct()
 
 
-def usable_reads(alignments: DataFrame, mask: int = DEPTH_FLAG_MASK) -> DataFrame:
+def usable_reads(alignments: DataFrame, mask: int = DEPTH_FLAG_MASK, extra=()) -> DataFrame:
     """Records that count toward depth, once per ``read_id``.
 
     Drops records with a masked flag bit (default 1796: unmapped, secondary,
     QC fail, duplicate), without contig or position, with a position below 1
     or with a missing or ``*`` CIGAR.  Columns: ``read_id, sample_id,
-    contigName, pos, cigar``.  The filter runs before the de-duplication
-    shuffle and is pushed into the Parquet scan where it can be.
+    contigName, pos, cigar`` and those named in ``extra``.  The filter runs
+    before the de-duplication shuffle and is pushed into the Parquet scan
+    where it can be.
     """
     kept = alignments.where(is_usable(mask=mask))
-    return (distinct_reads(kept, "sample_id", "contig", "pos", "cigar")
+    return (distinct_reads(kept, "sample_id", "contig", "pos", "cigar", *extra)
             .select("read_id", "sample_id", normalize_contig("contig").alias("contigName"),
-                    "pos", "cigar"))
+                    "pos", "cigar", *extra))
 
 
-def aligned_blocks(reads: DataFrame) -> DataFrame:
+def aligned_blocks(reads: DataFrame, extra=()) -> DataFrame:
     """One row per read and maximal stretch of reference positions it covers.
 
     Input: usable reads (``read_id, sample_id, contigName, pos, cigar``).
     Output: ``read_id, sample_id, contigName, block, start, end`` with closed,
-    1-based bounds and ``block`` the 0-based order along the read.  Narrow:
-    no shuffle, the CIGAR walk is a JVM-side array expression.
+    1-based bounds and ``block`` the 0-based order along the read, then the
+    columns named in ``extra``.  Narrow: no shuffle, the CIGAR walk is a
+    JVM-side array expression.
     """
     return (reads
-            .select("read_id", "sample_id", "contigName",
+            .select("read_id", "sample_id", "contigName", *extra,
                     F.posexplode(aligned_stretches("pos", "cigar")).alias("block", "s"))
             .select("read_id", "sample_id", "contigName", "block",
-                    F.col("s.start").alias("start"), F.col("s.end").alias("end")))
+                    F.col("s.start").alias("start"), F.col("s.end").alias("end"), *extra))
+
+
+def stretch_counts(blocks: DataFrame) -> DataFrame:
+    """Distinct aligned stretches with the number of reads that have each, as ``coverage``.
+
+    Sums of depth over positions need no depth blocks: every stretch adds its
+    own positions.  Equal stretches are counted before they move, so a hot
+    contig shrinks to its distinct stretches first.
+    """
+    return (blocks.groupBy("sample_id", "contigName", "start", "end")
+            .agg(F.count(F.lit(1)).alias("coverage")))
 
 
 def interval_events(intervals: DataFrame, keys, weight=None) -> DataFrame:

@@ -20,6 +20,7 @@ from .common import HIGH_THRESHOLD, LOW_THRESHOLD, blocks, high_merged, low_merg
 
 WINDOW_LENGTH = 500
 INTERVAL = ("chr1", 1, 100000)
+MIN_MAPQ = 20
 
 
 def aligned_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,7 @@ FROM aligned GROUP BY sample_id, contigName""")
 def interval_coverage(spark: SparkSession, folder: str, contig: str = INTERVAL[0],
                       start: int = INTERVAL[1], end: int = INTERVAL[2]) -> DataFrame:
     """Depth blocks of every sample cut to one genomic interval."""
-    return cov.restrict(blocks(tables(spark, folder)), contig, start, end)
+    return cov.interval_blocks(tables(spark, folder).alignments, contig, start, end)
 
 
 INTERVAL_COVERAGE_SQL = R.with_ctes(R.COVERAGE, f"""
@@ -201,3 +202,36 @@ SELECT s.sample_id, c.contig_name, CAST(coalesce(x.n, 0) AS BIGINT) AS covered_p
 FROM (SELECT DISTINCT sample_id FROM alignments) s CROSS JOIN contigs c
 LEFT JOIN (SELECT sample_id, contig_name, sum(n) AS n FROM clipped WHERE n > 0 GROUP BY ALL) x
   ON x.sample_id = s.sample_id AND x.contig_name = c.contig_name""")
+
+
+def callable_regions(spark: SparkSession, folder: str, min_depth: int = LOW_THRESHOLD,
+                     min_mapq: int = MIN_MAPQ) -> DataFrame:
+    """Per sample, all contigs tiled by what variants can be called from: nothing, too few or poor reads, or enough."""
+    t = tables(spark, folder)
+    return cov.callable_regions(t.alignments, t.contigs, min_depth, min_mapq)
+
+
+CALLABLE_REGIONS_SQL = R.with_ctes([R.USABLE.replace(
+    "any_value(cigar) AS cigar", "any_value(cigar) AS cigar, any_value(mapq) AS mapq"), R.ALIGNED, f"""stretches AS (
+  SELECT a.*, CASE WHEN u.mapq >= {MIN_MAPQ} THEN 1 ELSE 0 END AS good
+  FROM aligned a JOIN usable u ON u.read_id = a.read_id),
+changes AS (
+  SELECT sample_id, contigName, pos, sum(d) AS d, sum(g) AS g FROM (
+    SELECT sample_id, contigName, "start" AS pos, 1 AS d, good AS g FROM stretches
+    UNION ALL SELECT sample_id, contigName, "end" + 1, -1, -good FROM stretches
+    UNION ALL SELECT s.sample_id, c.contig_name, unnest([1, c.length + 1]), 0, 0
+              FROM (SELECT DISTINCT sample_id FROM alignments) s CROSS JOIN contigs c)
+  GROUP BY ALL),
+runs AS (
+  SELECT sample_id, contigName, pos AS s, lead(pos) OVER w - 1 AS e, sum(d) OVER w AS depth, sum(g) OVER w AS good
+  FROM changes WINDOW w AS (PARTITION BY sample_id, contigName ORDER BY pos)),
+states AS (
+  SELECT r.*, CASE WHEN depth = 0 THEN 'no_coverage' WHEN depth < {LOW_THRESHOLD} THEN 'low_coverage'
+                   WHEN good < {LOW_THRESHOLD} THEN 'poor_mapping' ELSE 'callable' END AS state
+  FROM runs r JOIN contigs c ON c.contig_name = r.contigName WHERE r.e <= c.length),
+breaks AS (
+  SELECT *, CASE WHEN lag(state) OVER (PARTITION BY sample_id, contigName ORDER BY s) = state THEN 0 ELSE 1 END AS b
+  FROM states),
+islands AS (SELECT *, sum(b) OVER (PARTITION BY sample_id, contigName ORDER BY s) AS i FROM breaks)"""], """
+SELECT sample_id, contigName, CAST(min(s) AS INTEGER) AS "start", CAST(max(e) AS INTEGER) AS "end", state
+FROM islands GROUP BY sample_id, contigName, i, state""")

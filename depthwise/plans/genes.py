@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.contigs import interval_length, positions
 from ..operators import summaries as S
 from ..operators.overlap import overlap_join
+from ..operators.reads import aligned_blocks, stretch_counts, usable_reads
 from ..sources import annotation as A
 from . import statements as R
-from .common import LOW_THRESHOLD, blocks, common_low, low_merged, tables
+from .common import LOW_THRESHOLD, common_low, low_merged, tables
 
 LOW_GENE_RATIO = 0.6
 
@@ -94,7 +95,8 @@ def gene_mean_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Per sample and gene line, mean depth over the gene (0 outside covered ranges)."""
     t = tables(spark, folder)
     genes = A.gtf_genes(t.gtf_records).select("line_id", "geneId", "contigName", "start", "end")
-    stats = S.depth_over_intervals(blocks(t), genes, ["line_id"])
+    stretches = stretch_counts(aligned_blocks(usable_reads(t.alignments)))
+    stats = S.depth_over_intervals(stretches, genes, ["line_id"])
     grid = S.every_sample(S.sample_list(t.alignments), genes)
     return (grid.join(stats.select("sample_id", "line_id", "depth_sum"), ["sample_id", "line_id"], "left")
             .select("sample_id", "line_id", "geneId",

@@ -9,40 +9,58 @@ not a recomputation of read depth), and writes:
   neighbours merged;
 * summaries: one CSV file with a header.
 
-Outputs go to ``out_dir``, which must not already hold files of the same names.
+The stored region set is removed when the job ends.  Outputs go to ``out_dir``, which must not already hold files of the same names.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import summaries as S
 from ..operators.overlap import overlap_join
+from ..operators.pairs import with_duplicate_flags
 from ..operators.regions import common_regions
 from ..session import work_dir
 from ..sinks.files import write_region_sets, write_regions, write_regions_by_strand, write_table
 from ..sources import annotation as A
+from ..sources.tables import Tables
+from ..sources.text import gtf_records, malformed_gtf_lines, write_gtf
 from .annotation import LOW_SCORE, low_score_regions
 from .common import HIGH_THRESHOLD, LOW_THRESHOLD, low_merged, sample_count, tables
 from .common import common_high as _common_high
 from .common import common_low as _common_low
+from .coverage import MIN_MAPQ, callable_regions
 from .genes import LOW_GENE_RATIO
+from .regions import low_regions_without_overlaps
 
 STRAND_FILES = {"+": "pos", "-": "neg"}
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work folder and read it back.
+@contextmanager
+def stored(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written as Parquet to a new folder under the shared work folder, and read back.
 
     This cuts the lineage: later steps, and retries after an executor is
-    lost, read the stored rows instead of recomputing them.
+    lost, read the stored rows instead of recomputing them.  The folder is
+    removed when the block ends.
     """
     path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _sample_names(t: Tables) -> list[str]:
+    rows = t.alignments.where(F.col("sample_id").isNotNull()).select("sample_id").distinct().collect()
+    return [r.sample_id for r in rows]
 
 
 def run_low_coverage_regions(spark: SparkSession, folder: str, out_dir: str,
@@ -53,16 +71,48 @@ def run_low_coverage_regions(spark: SparkSession, folder: str, out_dir: str,
     regions gets an empty file.
     """
     t = tables(spark, folder)
-    per_sample = materialize(spark, low_merged(t, threshold), "low-regions")
     n = sample_count(t.alignments)
-    common = (common_regions(per_sample, n).where(n >= 2)
-              .select(F.lit("intersection").alias("region_set"), "contigName", "start", "end"))
-    sets = per_sample.select(F.col("sample_id").alias("region_set"), "contigName", "start", "end") \
-        .unionByName(common)
-    names = [r.sample_id for r in t.alignments.select("sample_id").distinct().collect() if r.sample_id is not None]
+    names = _sample_names(t)
     names += ["intersection"] if len(names) >= 2 else []
-    return write_region_sets(sets, "region_set", out_dir, lambda v: f"coverage_regions_{v}",
-                             expected=[f"coverage_regions_{name}" for name in names])
+    with stored(spark, low_merged(t, threshold), "low-regions") as per_sample:
+        common = (common_regions(per_sample, n).where(n >= 2)
+                  .select(F.lit("intersection").alias("region_set"), "contigName", "start", "end"))
+        sets = per_sample.select(F.col("sample_id").alias("region_set"), "contigName", "start", "end") \
+            .unionByName(common)
+        return write_region_sets(sets, "region_set", out_dir, lambda v: f"coverage_regions_{v}",
+                                 expected=[f"coverage_regions_{name}" for name in names])
+
+
+def run_low_regions_without_overlaps(spark: SparkSession, folder: str, out_dir: str,
+                                     threshold: int = LOW_THRESHOLD) -> str:
+    """Write ``coverage_regions_any``: positions low in at least one sample, as regions that never overlap."""
+    return write_regions(low_regions_without_overlaps(spark, folder, threshold),
+                         os.path.join(out_dir, "coverage_regions_any"), merge=False)
+
+
+def run_callable_regions(spark: SparkSession, folder: str, out_dir: str, threshold: int = LOW_THRESHOLD,
+                         min_mapq: int = MIN_MAPQ) -> list[str]:
+    """Write ``callable_regions_<sample>`` per sample: all contigs tiled, with the state of each region."""
+    t = tables(spark, folder)
+    return write_region_sets(callable_regions(spark, folder, threshold, min_mapq), "sample_id", out_dir,
+                             lambda v: f"callable_regions_{v}", merge=False, columns=("state",),
+                             expected=[f"callable_regions_{name}" for name in _sample_names(t)])
+
+
+def run_mark_duplicates(spark: SparkSession, folder: str, path: str) -> str:
+    """Write all alignments, each read once, with corrected duplicate flags; one folder per sample."""
+    marked = with_duplicate_flags(tables(spark, folder).alignments)
+    marked.hint("rebalance", "sample_id").write.partitionBy("sample_id").parquet(path)
+    return path
+
+
+def run_annotation_import(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the records of GTF lines as a table and as GTF text, and malformed lines to a quarantine table."""
+    paths = {name: os.path.join(out_dir, name) for name in ("records", "quarantine", "annotation.gtf")}
+    gtf_records(lines).write.parquet(paths["records"])
+    malformed_gtf_lines(lines).write.parquet(paths["quarantine"])
+    write_gtf(spark.read.parquet(paths["records"]), paths["annotation.gtf"])
+    return paths
 
 
 def run_low_mappability_overlap(spark: SparkSession, folder: str, out_dir: str,
@@ -98,15 +148,13 @@ def run_high_covered_baits(spark: SparkSession, folder: str, out_dir: str,
                            threshold: int = HIGH_THRESHOLD, closed: bool = False) -> list[str]:
     """Write ``coverage_regions_high_covered_baits`` and ``coverage_regions_entirely_covered_baits``."""
     t = tables(spark, folder)
-    frags = materialize(spark, S.bait_fragments(A.baits(t.capture_targets), _common_high(t, threshold)),
-                        "bait-fragments")
-    sets = (frags.select(F.lit("coverage_regions_high_covered_baits").alias("_file"), "contigName", "start", "end")
-            .unionByName(S.entirely_covered_baits(frags, closed)
-                         .select(F.lit("coverage_regions_entirely_covered_baits").alias("_file"),
-                                 "contigName", "start", "end")))
-    return write_region_sets(sets, "_file", out_dir,
-                             expected=["coverage_regions_high_covered_baits",
-                                       "coverage_regions_entirely_covered_baits"])
+    high, entire = "coverage_regions_high_covered_baits", "coverage_regions_entirely_covered_baits"
+    fragments = S.bait_fragments(A.baits(t.capture_targets), _common_high(t, threshold))
+    with stored(spark, fragments, "bait-fragments") as frags:
+        sets = (frags.select(F.lit(high).alias("_file"), "contigName", "start", "end")
+                .unionByName(S.entirely_covered_baits(frags, closed)
+                             .select(F.lit(entire).alias("_file"), "contigName", "start", "end")))
+        return write_region_sets(sets, "_file", out_dir, expected=[high, entire])
 
 
 def run_exon_coverage_summary(spark: SparkSession, folder: str, out_dir: str,
@@ -114,11 +162,10 @@ def run_exon_coverage_summary(spark: SparkSession, folder: str, out_dir: str,
     """Write ``entirely_covered_exons_pos``/``_neg`` and ``exon_summary.csv``."""
     t = tables(spark, folder)
     exons = A.gtf_exons(t.gtf_records)
-    frags = materialize(spark, S.exon_fragments(exons, _common_high(t, threshold)), "exon-fragments")
-    entire = S.entirely_covered(frags, S.EXON_KEYS, closed=closed)
     names = {k: f"entirely_covered_exons_{v}" for k, v in STRAND_FILES.items()}
-    written = write_regions_by_strand(entire, out_dir, names)
-    summary = S.exon_summary_from_fragments(frags, exons, closed)
-    written.append(write_table(summary, os.path.join(out_dir, "exon_summary.csv")))
-    return written
+    with stored(spark, S.exon_fragments(exons, _common_high(t, threshold)), "exon-fragments") as frags:
+        entire = S.entirely_covered(frags, S.EXON_KEYS, closed=closed)
+        written = write_regions_by_strand(entire, out_dir, names)
+        summary = S.exon_summary_from_fragments(frags, exons, closed)
+        return [*written, write_table(summary, os.path.join(out_dir, "exon_summary.csv"))]
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.contigs import positions
 from ..operators.coverage import low_blocks
 from ..operators.overlap import overlap_join
 from ..operators.regions import common_regions, pairwise_common, recurrent_regions
-from ..operators.scan import merge_adjacent
+from ..operators.scan import merge_adjacent, merge_overlapping
 from ..operators.summaries import regions_in_genes
 from ..sources import annotation as A
 from . import statements as R
-from .annotation import LOW_SCORE, LOW_SCORE_TILES_CTE, low_score_regions
+from .annotation import LOW_SCORE, LOW_SCORE_TILES_CTE, low_score_regions, low_score_tiles
 from .common import (HIGH_THRESHOLD, LOW_THRESHOLD, blocks, common_high, common_low, low_merged,
                      sample_count, tables)
 
@@ -172,3 +173,59 @@ LOW_MAPPABILITY_OVERLAP_SQL = R.with_ctes(R.common_low(LOW_THRESHOLD) + [LOW_SCO
   FROM common_low c JOIN low_score m ON m.contigName = c.contigName
    AND c."start" <= m."end" AND m."start" <= c."end")""", R.merged("mapp", "pieces", "contigName")],
     "SELECT * FROM mapp")
+
+
+def low_regions_without_overlaps(spark: SparkSession, folder: str, threshold: int = LOW_THRESHOLD) -> DataFrame:
+    """Maximal runs of positions that are low in at least one sample."""
+    return merge_overlapping(low_blocks(blocks(tables(spark, folder)), threshold), ["contigName"])
+
+
+LOW_REGIONS_WITHOUT_OVERLAPS_SQL = R.with_ctes(
+    R.COVERAGE + [R.low_merged(LOW_THRESHOLD), R.united("low_any", "low_merged")], "SELECT * FROM low_any")
+
+
+def low_region_report(spark: SparkSession, folder: str, threshold: int = LOW_THRESHOLD,
+                      score: float = LOW_SCORE) -> DataFrame:
+    """Each common low region with what explains it and what it hits.
+
+    Counts the region's positions inside baits, hard-to-map tiles and exons,
+    each position once, and lists the genes it touches.  All features meet the
+    regions in one join.
+    """
+    t = tables(spark, folder)
+    low = common_low(t, threshold).select("contigName", "start", "end")
+    kinds = {"bait": A.baits(t.capture_targets), "low_score": low_score_tiles(t.score_track, score),
+             "exon": A.gtf_exons(t.gtf_records)}
+    features = None
+    for kind, df in kinds.items():
+        rows = df.select(F.lit(kind).alias("kind"), "contigName", "start", "end")
+        features = rows if features is None else features.unionByName(rows)
+    genes = A.gtf_genes(t.gtf_records).select(F.lit("gene").alias("kind"), "contigName", "start", "end", "geneId")
+    features = (merge_overlapping(features, ["kind", "contigName"]).withColumn("geneId", F.lit(None).cast("string"))
+                .unionByName(genes))
+    bounds = ["contigName", "region_start", "region_end"]
+    shared = (overlap_join(low, features, left_bounds=("region_start", "region_end"))
+              .select(*bounds, "kind", "geneId", positions().alias("n")))
+    # Each region once more, so that those without any feature stay.
+    alone = low.select("contigName", F.col("start").alias("region_start"), F.col("end").alias("region_end"))
+    return (shared.unionByName(alone, allowMissingColumns=True).groupBy(*bounds)
+            .agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0).cast("long"))
+                   .alias(f"{kind}_positions") for kind in kinds],
+                 F.array_sort(F.collect_set("geneId")).alias("gene_ids"))
+            .withColumnsRenamed({"region_start": "start", "region_end": "end"}))
+
+
+def _shared_positions(source: str) -> str:
+    return f"""CAST(coalesce((SELECT sum(least(x."end", c."end") - greatest(x."start", c."start") + 1) FROM {source} x
+  WHERE x.contigName = c.contigName AND x."start" <= c."end" AND c."start" <= x."end"), 0) AS BIGINT)"""
+
+
+LOW_REGION_REPORT_SQL = R.with_ctes(
+    R.common_low(LOW_THRESHOLD) + [R.BAITS, R.GENES, R.EXONS, LOW_SCORE_TILES_CTE, R.united("all_baits", "baits"),
+                                   R.united("all_low_score", "low_tiles"), R.united("all_exons", "exons")], f"""
+SELECT c.*, {_shared_positions('all_baits')} AS bait_positions,
+       {_shared_positions('all_low_score')} AS low_score_positions,
+       {_shared_positions('all_exons')} AS exon_positions,
+       coalesce((SELECT list(DISTINCT g.geneId ORDER BY g.geneId) FROM genes g WHERE g.contigName = c.contigName
+                 AND g."start" <= c."end" AND c."start" <= g."end"), []) AS gene_ids
+FROM common_low c""")

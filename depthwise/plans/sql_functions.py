@@ -22,6 +22,7 @@ from ..operators.coverage import coverage_blocks
 from ..sinks.files import write_table
 from . import statements as R
 from .common import tables
+from .coverage import COVERAGE_WINDOWS_SQL, INTERVAL, WINDOW_LENGTH
 
 COVERAGE_FUNCTION_BODY = """
 SELECT sample_id, contigName, `start`, `end`, CAST(coverage AS DOUBLE) AS coverage
@@ -91,11 +92,56 @@ def sample_coverage_export(spark: SparkSession, folder: str, sample: str | None
 
 
 def export_sample_coverage(spark: SparkSession, folder: str, path: str, sample: str | None = None,
-                           result: str = "blocks") -> str:
-    """Write one sample's depth rows as a CSV file with a header."""
-    return write_table(sample_coverage_export(spark, folder, sample, result), path)
+                           result: str = "blocks", single_file: bool = False) -> str:
+    """Write one sample's depth rows as CSV with headers: a folder written in parallel, or one file if asked."""
+    return write_table(sample_coverage_export(spark, folder, sample, result), path, single_file)
 
 
 SAMPLE_COVERAGE_EXPORT_SQL = R.with_ctes(R.COVERAGE, """
 SELECT sample_id, contigName, "start", "end", coverage FROM blocks
 WHERE sample_id = (SELECT min(sample_id) FROM alignments)""")
+
+
+def coverage_function_windows(spark: SparkSession, folder: str, sample: str | None = None,
+                              length: int = WINDOW_LENGTH) -> DataFrame:
+    """Mean depth of one sample per fixed-length window, through the SQL table function."""
+    return sample_coverage_export(spark, folder, sample, str(length))
+
+
+COVERAGE_FUNCTION_WINDOWS_SQL = f"""
+SELECT sample_id, contigName, "start", "end", mean AS coverage FROM ({COVERAGE_WINDOWS_SQL})
+WHERE sample_id = (SELECT min(sample_id) FROM alignments)"""
+
+
+def interval_function_depth(spark: SparkSession, folder: str, contig: str = INTERVAL[0], start: int = INTERVAL[1],
+                            end: int = INTERVAL[2]) -> DataFrame:
+    """Covered positions, mean and largest depth of every sample in one interval named in SQL.
+
+    The interval comes from the one-row table function and is joined with the
+    depth blocks; samples without reads there get zeros.
+    """
+    t = tables(spark, folder)
+    fn = register_interval(spark)
+    return spark.sql(f"""
+SELECT s.sample_id, g.contigName, g.`start`, g.`end`,
+       coalesce(sum(CASE WHEN b.coverage >= 1 THEN least(b.`end`, g.`end`) - greatest(b.`start`, g.`start`) + 1L END),
+                0L) AS covered_positions,
+       coalesce(sum(b.coverage * (least(b.`end`, g.`end`) - greatest(b.`start`, g.`start`) + 1L)), 0L)
+         / (g.`end` - g.`start` + 1L) AS mean_depth,
+       coalesce(max(b.coverage), 0L) AS max_depth
+FROM (SELECT DISTINCT sample_id FROM {{alignments}}) s CROSS JOIN {fn}(:contig, :first, :last) g
+LEFT JOIN {{depth}} b ON b.sample_id = s.sample_id AND b.contigName = g.contigName
+  AND b.`start` <= g.`end` AND g.`start` <= b.`end`
+GROUP BY s.sample_id, g.contigName, g.`start`, g.`end`""", args={"contig": contig, "first": start, "last": end},
+                     alignments=t.alignments, depth=coverage_blocks(t.alignments))
+
+
+INTERVAL_FUNCTION_DEPTH_SQL = R.with_ctes(R.COVERAGE + [f"""inside AS (
+  SELECT sample_id, coverage, least("end", {INTERVAL[2]}) - greatest("start", {INTERVAL[1]}) + 1 AS n
+  FROM blocks WHERE contigName = '{INTERVAL[0]}' AND "start" <= {INTERVAL[2]} AND "end" >= {INTERVAL[1]})"""], f"""
+SELECT s.sample_id, '{INTERVAL[0]}' AS contigName, {INTERVAL[1]} AS "start", {INTERVAL[2]} AS "end",
+       CAST(coalesce(sum(n) FILTER (WHERE coverage >= 1), 0) AS BIGINT) AS covered_positions,
+       CAST(coalesce(sum(n * coverage), 0) AS DOUBLE) / {INTERVAL[2] - INTERVAL[1] + 1} AS mean_depth,
+       CAST(coalesce(max(coverage), 0) AS BIGINT) AS max_depth
+FROM (SELECT DISTINCT sample_id FROM alignments) s LEFT JOIN inside i ON i.sample_id = s.sample_id
+GROUP BY s.sample_id""")

@@ -86,6 +86,19 @@ def merged(name: str, source: str, keys: str) -> str:
   GROUP BY {keys}, isl)"""
 
 
+def united(name: str, source: str) -> str:
+    """CTE of the maximal runs of positions inside at least one row of ``source``."""
+    return f"""{name} AS (
+  SELECT contigName, CAST(min("start") AS INTEGER) AS "start", CAST(max("end") AS INTEGER) AS "end"
+  FROM (SELECT *, sum(CASE WHEN "start" <= reach + 1 THEN 0 ELSE 1 END) OVER (PARTITION BY contigName ORDER BY rn) AS isl
+        FROM (SELECT *, max("end") OVER (PARTITION BY contigName ORDER BY rn
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+              FROM (SELECT contigName, "start", "end",
+                           row_number() OVER (PARTITION BY contigName ORDER BY "start", "end") AS rn
+                    FROM {source} WHERE "start" <= "end")))
+  GROUP BY contigName, isl)"""
+
+
 def low_merged(t: int = 10) -> str:
     return (f"""low_blocks AS (SELECT * FROM blocks WHERE coverage < {t}),\n"""
             + merged("low_merged", "low_blocks", "sample_id, contigName"))

@@ -82,7 +82,8 @@ def write_regions(regions: DataFrame, path: str, merge: bool = True, single_file
 
 
 def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=None,
-                      expected=(), merge: bool = True, merge_overlaps: bool = False) -> list[str]:
+                      expected=(), merge: bool = True, merge_overlaps: bool = False,
+                      columns: tuple[str, ...] = ()) -> list[str]:
     """Write one region file per value of ``set_col`` (per sample, per strand, ...).
 
     All sets are written by one job: rows are merged per set and contig,
@@ -90,10 +91,13 @@ def write_region_sets(regions: DataFrame, set_col: str, out_dir: str, file_for=N
     lands in a single sorted part file of its own partition folder.  Those
     files are then moved to ``out_dir/<file_for(value)>`` (the value itself by
     default); only file metadata passes through the driver.  Names listed in
-    ``expected`` get an empty file when their set has no rows.
+    ``expected`` get an empty file when their set has no rows.  ``columns``
+    names columns to write after the bounds; such regions are not merged.
     """
+    if columns and (merge or merge_overlaps):
+        raise ValueError("regions with further columns can't be merged")
     file_for = file_for or (lambda v: v)
-    r = _merged(regions.select(set_col, "contigName", "start", "end"), [set_col, "contigName"],
+    r = _merged(regions.select(set_col, "contigName", "start", "end", *columns), [set_col, "contigName"],
                 merge, merge_overlaps)
     spark = regions.sparkSession
     _, out_path = _fs_path(spark, out_dir)

@@ -70,6 +70,11 @@ GTF_RECORDS_SCHEMA = T.StructType([
     T.StructField("attributes", T.StringType()),
 ])
 
+GTF_TEXT_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("text", T.StringType()),
+])
+
 CAPTURE_TARGETS_SCHEMA = T.StructType([
     T.StructField("target_id", T.LongType()),
     T.StructField("contig", T.StringType()),
@@ -93,6 +98,7 @@ SCHEMAS = {
     "samples": SAMPLES_SCHEMA,
     "contigs": CONTIGS_SCHEMA,
     "gtf_records": GTF_RECORDS_SCHEMA,
+    "gtf_text": GTF_TEXT_SCHEMA,
     "capture_targets": CAPTURE_TARGETS_SCHEMA,
     "score_track": SCORE_TRACK_SCHEMA,
 }

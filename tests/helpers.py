@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ["alignments", "alignment_files", "samples", "contigs", "gtf_records", "capture_targets",
+TABLES = ["alignments", "alignment_files", "samples", "contigs", "gtf_records", "gtf_text", "capture_targets",
           "score_track"]
 
 

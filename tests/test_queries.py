@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from depthwise.plans import annotation, baits, coverage, exons, genes, reads, regions, sql_functions
+from depthwise.plans import annotation, baits, coverage, exons, genes, pairs, reads, regions, sql_functions
 from depthwise.plans import statements as R
 
 from .helpers import assert_same, duck
@@ -74,13 +74,23 @@ CASES = {
     "entirely_covered_baits_by_sample": (baits.entirely_covered_baits_by_sample,
                                          baits.ENTIRELY_COVERED_BAITS_BY_SAMPLE_SQL),
     "sample_coverage_export": (sql_functions.sample_coverage_export, sql_functions.SAMPLE_COVERAGE_EXPORT_SQL),
+    "callable_regions": (coverage.callable_regions, coverage.CALLABLE_REGIONS_SQL),
+    "coverage_function_windows": (sql_functions.coverage_function_windows, sql_functions.COVERAGE_FUNCTION_WINDOWS_SQL),
+    "interval_function_depth": (sql_functions.interval_function_depth, sql_functions.INTERVAL_FUNCTION_DEPTH_SQL),
+    "low_regions_without_overlaps": (regions.low_regions_without_overlaps, regions.LOW_REGIONS_WITHOUT_OVERLAPS_SQL),
+    "low_region_report": (regions.low_region_report, regions.LOW_REGION_REPORT_SQL),
+    "copy_number_regions": (baits.copy_number_regions, baits.COPY_NUMBER_REGIONS_SQL),
+    "mark_duplicates": (pairs.mark_duplicates, pairs.MARK_DUPLICATES_SQL),
+    "insert_size_metrics": (pairs.insert_size_metrics, pairs.INSERT_SIZE_METRICS_SQL),
+    "annotation_from_text": (annotation.annotation_from_text, annotation.ANNOTATION_FROM_TEXT_SQL),
 }
 
 # Queries checked on the medium tables too (the whole list runs on the small and odd ones).
 MEDIUM = ["coverage_blocks", "low_coverage_merged", "common_low_regions", "subject_pair_low_overlap",
           "low_mappability_overlap", "low_covered_genes", "bait_mean_depth", "uncovered_bait_regions",
           "target_depth_quantiles", "target_depth_thresholds", "file_load_audit", "contig_name_map",
-          "gene_low_mappability_share"]
+          "gene_low_mappability_share", "on_target_rate", "gene_mean_depth", "interval_coverage", "callable_regions",
+          "copy_number_regions", "low_region_report", "mark_duplicates", "insert_size_metrics"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
