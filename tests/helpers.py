@@ -4,6 +4,8 @@ import math
 
 import duckdb
 
+from depthwise.sources.tables import SCHEMAS, Tables
+
 TABLES = ["alignments", "alignment_files", "samples", "contigs", "gtf_records", "gtf_text", "capture_targets",
           "score_track"]
 
@@ -39,3 +41,20 @@ def assert_same(df, sql, folder):
     got, want = rows(df.collect()), rows(res.fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+class RowTables(Tables):
+    """Tables that hold the rows a test gives; missing columns are null."""
+
+    def __init__(self, spark, **rows):
+        super().__init__(spark, None)
+        self.rows = rows
+
+    def __getattr__(self, name):
+        return self.spark.createDataFrame([{f: r.get(f) for f in SCHEMAS[name].fieldNames()} for r in self.rows[name]],
+                                          SCHEMAS[name])
+
+
+def read(read_id, sample, pos, cigar, flags=0, mapq=60, name=None, contig="chr1"):
+    return {"read_id": read_id, "sample_id": sample, "read_name": name or f"r{read_id}", "flags": flags,
+            "contig": contig, "pos": pos, "mapq": mapq, "cigar": cigar}

@@ -131,6 +131,8 @@ def test_batch_ingest_is_idempotent(spark, data_dir):
     got = spark.read.parquet(clean)
     assert got.count() == got.select("read_id").distinct().count() == \
         reads.ingest_alignments(spark, folder).count()
+    # A small sample is one file, however many tasks there are.
+    assert len(got.inputFiles()) == got.select("sample_id").distinct().count()
     q = spark.read.parquet(bad)
     assert q.count() == q.select("read_id").distinct().count() == \
         quarantined_reads(read_table(spark, folder, "alignments")).count()
@@ -168,6 +170,13 @@ def test_stream_ingest_resumes_without_loss_or_repeats(spark, data_dir):
     assert q.count() == q.select("read_id").distinct().count()
 
 
+def test_segments_cover_every_batch_once():
+    for n in range(1, 70):
+        parts = stream_coverage.covering(n)
+        assert sorted(b for k in parts for b in range(k - (k & -k) + 1, k + 1)) == list(range(1, n + 1))
+        assert len(parts) <= n.bit_length()
+
+
 def test_stream_coverage_matches_batch(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     staged, files = split_source(spark, folder, 3)
