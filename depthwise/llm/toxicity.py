@@ -1,23 +1,25 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF vectors. Terms are words and the beginnings of words, so
-that compounds of an insult count as well; of all terms in the labelled examples, those that are much more
-frequent in toxic ones than chance would have it make up the vocabulary. The examples' vectors lie in an inverted index: for
-each term its examples and weights, in blocks, with the largest weight of each block. The sum of a text's
-weights times these maxima bounds its similarity to all examples of a block, so whole blocks are skipped
-without losing a neighbour: the neighbours are exact.
-
-The neighbours vote by their similarity. A monotone curve, fitted to the votes that each example gets from
-the others, turns votes into probabilities; the neighbours themselves are returned as evidence.
-
-Texts without a term of the vocabulary are like no example; they get the share of toxic ones among the
-examples that have none either.
+Texts are compared by the cosine of their TF-IDF vectors over all words of the labelled examples. Words that
+are much more frequent in toxic examples than chance would have it weigh more, and so that compounds of an
+insult count as well, beginnings of words that mark toxic examples in the same way are terms too.
+
+The examples' vectors lie in an inverted index: for each term its examples and weights. The most frequent
+terms, whose lists are long, are kept as rows of a matrix instead, and a batch of texts is multiplied with it.
+Every example's similarity is computed in full, so the neighbours are exact.
+
+The neighbours vote by the square of their similarity, so that a copy outweighs texts that are only alike. A
+monotone curve, fitted to the votes that each example gets from the others, turns votes into probabilities;
+the neighbours themselves are returned as evidence.
+
+Texts without a word of the examples are like no example; they get the share of toxic ones among the
+examples that have no words either.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,27 +33,35 @@ from .columns import from_texts
 from .samples import bounded_sample, fold
 from .words import ALPHANUMERIC, Words, equal_runs, mix, slices, text_buffers
 
-#: Labelled examples to learn from, terms of the vocabulary, and neighbours that vote.
+#: Labelled examples to learn from, and neighbours that vote.
 EXAMPLES = 20_000
-TERMS = 2_000
 NEIGHBOURS = 15
+#: How much more terms weigh that mark toxic examples.
+MARKING = 2.0
 #: Bytes of a word that its beginnings have.
 BEGINNINGS = (4, 5, 6, 8)
+#: Terms in the matrix of the index, and texts that are multiplied with it at a time.
+FREQUENT = 512
+BATCH = 64
+#: The best of each block of examples bound the similarity that a neighbour has at least.
 BLOCK = 128
 EVIDENCE = "array<struct<doc_id:long,similarity:float,toxic:int>>"
 
 
 def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For parts of the texts: number of the part's first text, and text and hash of every term in it."""
+    """For parts of the texts: number of the part's first text, and text and hash of every term in it.
+
+    Hashes of words are even, those of beginnings are odd.
+    """
     for a, b in slices(offsets):
         words = Words(data, offsets[a : b + 1], ALPHANUMERIC)
         text = np.repeat(np.arange(b - a), np.diff(words.first))
         length = words.ends - words.starts
-        hashes, texts = [words.hash(words.starts, words.ends)], [text]
+        hashes, texts = [words.hash(words.starts, words.ends) & ~np.uint64(1)], [text]
         for n in BEGINNINGS:
             longer = length >= n
             start = words.starts[longer]
-            hashes.append(mix(words.hash(start, start + n) + np.uint64(n)))
+            hashes.append(mix(words.hash(start, start + n) + np.uint64(n)) | np.uint64(1))
             texts.append(text[longer])
         yield a, np.concatenate(texts), np.concatenate(hashes)
 
@@ -61,79 +71,90 @@ def _counted(text: np.ndarray, term: np.ndarray, terms: int) -> tuple[np.ndarray
     return pairs // terms, pairs % terms, count
 
 
+def _prefix(hashes: np.ndarray) -> np.ndarray:
+    """17 bits of each hash, the last of which tells words from beginnings."""
+    return (hashes >> np.uint64(48) << np.uint64(1)) | (hashes & np.uint64(1))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the terms in ascending order, and their inverse document frequencies."""
+    """Hashes of the terms in ascending order, and the factors that their counts are weighted with."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    factors: np.ndarray
+
+    def counts(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For parts of the texts: number of the first text, and text, term and count of what occurs in them."""
+        likely = np.zeros(1 << 17, dtype=bool)
+        likely[_prefix(self.terms)] = True
+        for first, text, hashes in _terms(*text_buffers(texts)):
+            some = np.flatnonzero(likely[_prefix(hashes)])
+            place = np.minimum(np.searchsorted(self.terms, hashes[some]), max(0, len(self.terms) - 1))
+            same = self.terms[place] == hashes[some] if len(self.terms) else np.zeros(0, bool)
+            yield first, *_counted(text[some][same], place[same], max(1, len(self.terms)))
 
     def vectors(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For parts of the texts: number of the first text, and text, term and weight of unit vectors."""
-        data, offsets = text_buffers(texts)
-        likely = np.zeros(1 << 16, dtype=bool)
-        likely[self.terms >> np.uint64(48)] = True
-        for first, text, hashes in _terms(data, offsets):
-            some = np.flatnonzero(likely[hashes >> np.uint64(48)])
-            place = np.minimum(np.searchsorted(self.terms, hashes[some]), max(0, len(self.terms) - 1))
-            same = self.terms[place] == hashes[some] if len(self.terms) else np.zeros(0, bool)
-            text, term, count = _counted(text[some][same], place[same], max(1, len(self.terms)))
-            weight = (1 + np.log(count)) * self.idf[term]
+        for first, text, term, count in self.counts(texts):
+            weight = (1 + np.log(count)) * self.factors[term]
             norm = np.sqrt(np.bincount(text, weight**2))
             yield first, text, term, (weight / norm[text]).astype(np.float32)
 
 
 class Neighbours:
-    """Inverted index of unit vectors, with the largest weight of each term in each block of examples."""
+    """Inverted index of unit vectors, with a matrix for the most frequent terms."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, examples: int, terms: int):
-        # Examples with the same leading term stand together, which keeps the blocks' maxima apart.
-        leading = np.full(examples, terms)
-        order = np.argsort(weight, kind="stable")
-        leading[example[order]] = term[order]
-        self.example = np.argsort(leading, kind="stable")
-        place = np.empty(examples, np.int64)
-        place[self.example] = np.arange(examples)
-        blocks = -(-examples // BLOCK)
-        order = np.lexsort((place[example], term))
-        self._place, self._weight, term = place[example][order], weight[order], term[order]
-        cell = term * blocks + self._place // BLOCK
-        self._begin = np.searchsorted(cell, np.arange(terms * blocks + 1))
-        self._most = np.zeros(terms * blocks, np.float32)
-        np.maximum.at(self._most, cell, self._weight)
-        self._most = self._most.reshape(terms, blocks)
-        self._blocks = blocks
+        order = np.argsort(term, kind="stable")
+        self._example, self._weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        self._begin = np.searchsorted(term[order], np.arange(terms + 1))
+        self._places = -(-examples // BLOCK) * BLOCK
+        frequent = np.argsort(-np.diff(self._begin), kind="stable")[:FREQUENT]
+        self._row = np.full(terms, -1, np.int32)
+        self._row[frequent] = np.arange(len(frequent))
+        self._matrix = self._rows()
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name != "_matrix"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._matrix = self._rows()
+
+    def _rows(self) -> np.ndarray:
+        matrix = np.zeros((min(FREQUENT, len(self._row)), self._places), np.float32)
+        for term in np.flatnonzero(self._row >= 0):
+            own = slice(self._begin[term], self._begin[term + 1])
+            matrix[self._row[term], self._example[own]] = self._weight[own]
+        return matrix
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the k highest cosines above 0, and the cosines; of equal ones the first examples."""
-        bound = weight @ self._most[term]
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        found, cosines, done, step = np.zeros(0, np.int64), np.zeros(0, np.float32), 0, 2
-        while done < len(order):
-            if len(found) >= k:
-                order = order[: done + int((bound[order[done:]] * 1.00001 >= cosines[k - 1]).sum())]
-            blocks = order[done : done + step]
-            if not len(blocks):
-                break
-            cells = (term[:, None] * self._blocks + blocks).ravel()
-            counts = self._begin[cells + 1] - self._begin[cells]
-            before = np.cumsum(counts) - counts
-            at = np.arange(counts.sum()) + np.repeat(self._begin[cells] - before, counts)
-            slot = np.empty(self._blocks, np.int64)
-            slot[blocks] = np.arange(len(blocks))
-            place = self._place[at]
-            sums = np.bincount(slot[place // BLOCK] * BLOCK + place % BLOCK,
-                               self._weight[at] * np.repeat(np.repeat(weight, len(blocks)), counts))
-            some = np.flatnonzero(sums > 0)
-            example = self.example[blocks[some // BLOCK] * BLOCK + some % BLOCK]
-            keep = example != without
-            found = np.append(found, example[keep])
-            cosines = np.append(cosines, sums[some][keep].astype(np.float32))
-            best = np.lexsort((found, -cosines))[:k]
-            found, cosines = found[best], cosines[best]
-            done, step = done + len(blocks), step * 4
-        return found, cosines
+        return next(self.nearest_of_each([(term, weight)], k, [without]))
+
+    def nearest_of_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int,
+                        without: Sequence[int] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `nearest` finds, for each of several vectors."""
+        for start in range(0, len(vectors), BATCH):
+            batch = vectors[start : start + BATCH]
+            dense = np.zeros((len(batch), len(self._matrix)), np.float32)
+            for i, (term, weight) in enumerate(batch):
+                row = self._row[term]
+                dense[i, row[row >= 0]] = weight[row >= 0]
+            for i, cosines in enumerate(dense @ self._matrix):
+                term, weight = batch[i]
+                rare = self._row[term] < 0
+                begin, counts = self._begin[term[rare]], self._begin[term[rare] + 1] - self._begin[term[rare]]
+                at = np.arange(counts.sum()) + np.repeat(begin - (np.cumsum(counts) - counts), counts)
+                cosines += np.bincount(self._example[at], self._weight[at] * np.repeat(weight[rare], counts),
+                                       self._places)
+                if without is not None and without[start + i] >= 0:
+                    cosines[without[start + i]] = 0
+                # k blocks have an example of at least this similarity, so no neighbour has less.
+                best = np.sort(cosines.reshape(-1, BLOCK).max(axis=1))[::-1]
+                found = np.flatnonzero((cosines > 0) & (cosines >= (best[k - 1] if len(best) >= k else 0)))
+                found = found[np.lexsort((found, -cosines[found]))[:k]]
+                yield found, cosines[found]
 
 
 def _monotone(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +181,7 @@ class ToxicityModel:
     plain: float
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        return float(cosines @ self.toxic[examples] / cosines.sum()) if len(examples) else 0.0
+        return float(cosines**2 @ self.toxic[examples] / (cosines**2).sum()) if len(examples) else 0.0
 
     def score(self, vote: float) -> float:
         return float(np.interp(vote, *self.curve)) if len(self.curve[0]) else self.plain
@@ -181,26 +202,27 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _occurrences(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each vocabulary term occurs; term -1 counts the texts."""
-    known = Vocabulary(terms.value, np.ones(len(terms.value)))
+    known = Vocabulary(terms.value, np.ones(0))
     totals, texts = np.zeros(len(terms.value), np.int64), 0
     for batch in batches:
         texts += len(batch)
-        for _, _, term, _ in known.vectors(batch.column("text")):
+        for _, _, term, _ in known.counts(batch.column("text")):
             totals += np.bincount(term, minlength=len(totals))
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(totals))), pa.array(np.append(texts, totals))],
+    some = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, some)), pa.array(np.append(texts, totals[some]))],
                                      ["term", "n"])
 
 
-def _vector_lists(vocabulary: Vocabulary, texts: pa.Array):
-    terms, weights = [[]] * len(texts), [[]] * len(texts)
-    for first, text, term, weight in vocabulary.vectors(texts):
+def _packed_vectors(vocabulary: Broadcast, texts: pa.Array):
+    """Terms and weights of each text as bytes, which take a fraction of the memory of lists on the driver."""
+    terms, weights = [b""] * len(texts), [b""] * len(texts)
+    for first, text, term, weight in vocabulary.value.vectors(texts):
         for a, b in zip(*equal_runs(text), strict=True):
-            terms[first + text[a]], weights[first + text[a]] = term[a:b], weight[a:b]
-    return pa.array(terms, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float32()))
+            terms[first + text[a]], weights[first + text[a]] = term[a:b].astype(np.int32).tobytes(), weight[a:b].tobytes()
+    return pa.array(terms, pa.binary()), pa.array(weights, pa.binary())
 
 
-def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES,
-          terms: int = TERMS) -> ToxicityModel:
+def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ToxicityModel:
     """Learn from labels (doc_id, toxic 0 or 1) of the documents (doc_id, text), at most `examples` of them.
 
     The sample of labels is broadcast, so documents are read in place. How often terms occur is counted over
@@ -219,35 +241,42 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int
     # How much likelier the counts are with a share of toxic examples of the term's own than with the usual one.
     ratio = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (both * max(share, 1e-9)))).otherwise(0.0)
                     for c, share in (("toxic", usual), ("other", 1 - usual)))
+    marking = (both >= 3) & (F.col("toxic") > both * usual)
     tried = Observation()
-    picked = (counts.observe(tried, F.count(F.lit(1)).alias("terms")).where((both >= 3) & (F.col("toxic") > both * usual))
-              .select("term", ratio.alias("ratio")).orderBy(F.desc("ratio"), "term").limit(terms).collect())
+    found = (counts.observe(tried, F.count(F.lit(1)).alias("terms"))
+             .select("term", F.when(marking, ratio).otherwise(0.0).alias("ratio"))
+             .where((F.col("term").bitwiseAND(F.lit(1)) == 0) | (F.col("ratio") > 0)).toArrow())
+    hashes, ratios = found["term"].to_numpy().view(np.uint64), found["ratio"].to_numpy()
     # The more terms are tried, the higher the ratios that come about by chance.
-    picked = [r for r in picked if r.ratio > 2 * math.log(max(2, tried.get["terms"]))]
-    hashes = np.sort(np.array([r.term for r in picked], np.int64).view(np.uint64))
+    marks = ratios > 2 * math.log(max(2, tried.get["terms"]))
+    use = np.flatnonzero(marks | (hashes & np.uint64(1) == 0))
+    use = use[np.argsort(hashes[use])]
+    hashes, marks = hashes[use], marks[use]
     shared = spark.sparkContext.broadcast(hashes)
-    found = {r[0]: r[1] for r in texts.select("text").mapInArrow(partial(_occurrences, shared), "term long, n long")
-             .groupBy("term").agg(F.sum("n")).collect()}
-    n = np.array([found.get(i, 0) for i in range(len(hashes))], np.float64)
-    vocabulary = Vocabulary(hashes, np.log(1 + (found.get(-1, 0) + 1) / (n + 1)))
-    rows = from_texts(known, ["doc_id", "toxic"], "terms array<int>, weights array<float>",
-                      lambda: partial(_vector_lists, vocabulary)).select("row.*", "found.*").collect()
-    return _fitted(vocabulary, sorted((r.doc_id, r.toxic, r.terms, r.weights) for r in rows))
-
-
-def _fitted(vocabulary: Vocabulary, rows: list[tuple[int, int, list[int], list[float]]]) -> ToxicityModel:
+    found = (texts.select("text").mapInArrow(partial(_occurrences, shared), "term long, n long")
+             .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    n = np.zeros(len(hashes) + 1)
+    n[found["term"].to_numpy()] = found["n"].to_numpy()
+    vocabulary = Vocabulary(hashes, np.log(1 + (n[-1] + 1) / (n[:-1] + 1)) * np.where(marks, MARKING, 1.0))
+    known_words = spark.sparkContext.broadcast(vocabulary)
+    rows = from_texts(known, ["doc_id", "toxic"], "terms binary, weights binary",
+                      lambda: partial(_packed_vectors, known_words)).select("row.*", "found.*").collect()
+    return _fitted(vocabulary, sorted((r.doc_id, r.toxic, bytes(r.terms), bytes(r.weights)) for r in rows))
+
+
+def _fitted(vocabulary: Vocabulary, rows: list[tuple[int, int, bytes, bytes]]) -> ToxicityModel:
     toxic = np.array([r[1] for r in rows], np.float32)
-    sizes = np.array([len(r[2]) for r in rows], np.int64)
+    sizes = np.array([len(r[2]) // 4 for r in rows], np.int64)
     plain = float(toxic[sizes == 0].mean()) if (sizes == 0).any() else float(toxic.mean()) if len(rows) else 0.0
-    term = np.array([t for r in rows for t in r[2]], np.int64)
-    weight = np.array([w for r in rows for w in r[3]], np.float32)
+    term = np.frombuffer(b"".join(r[2] for r in rows), np.int32)
+    weight = np.frombuffer(b"".join(r[3] for r in rows), np.float32)
     index = Neighbours(np.repeat(np.arange(len(rows)), sizes), term, weight, len(rows), max(1, len(vocabulary.terms)))
     model = ToxicityModel(vocabulary, index, np.array([r[0] for r in rows], np.int64), toxic,
                           (np.zeros(0), np.zeros(0)), plain)
-    ends, votes, own = np.cumsum(sizes), [], []
-    for i in np.flatnonzero(sizes):
-        a, b = ends[i] - sizes[i], ends[i]
-        near = index.nearest(term[a:b], weight[a:b], NEIGHBOURS, without=int(i))
+    ends, some = np.cumsum(sizes), np.flatnonzero(sizes)
+    vectors = [(term[ends[i] - sizes[i] : ends[i]], weight[ends[i] - sizes[i] : ends[i]]) for i in some]
+    votes, own = [], []
+    for i, near in zip(some, index.nearest_of_each(vectors, NEIGHBOURS, some), strict=True):
         if len(near[0]):
             votes.append(model.vote(*near))
             own.append(toxic[i])
@@ -257,24 +286,18 @@ def _fitted(vocabulary: Vocabulary, rows: list[tuple[int, int, list[int], list[f
 
 def _scorer(shared: Broadcast):
     model: ToxicityModel = shared.value
-    seen: dict[bytes, tuple[float, list]] = {}
-
-    def judge(term: np.ndarray, weight: np.ndarray) -> tuple[float, list]:
-        key = term.tobytes() + weight.tobytes()
-        if key not in seen:
-            if len(seen) > 10_000:
-                seen.clear()
-            near, cosines = model.index.nearest(term, weight, NEIGHBOURS)
-            evidence = [{"doc_id": int(model.ids[i]), "similarity": float(c), "toxic": int(model.toxic[i])}
-                        for i, c in zip(near[:3], cosines[:3], strict=True)]
-            seen[key] = (model.score(model.vote(near, cosines)) if len(near) else model.plain, evidence)
-        return seen[key]
 
     def score(texts: pa.Array):
         scores, evidence = np.full(len(texts), model.plain), [[]] * len(texts)
         for first, text, term, weight in model.vocabulary.vectors(texts):
-            for a, b in zip(*equal_runs(text), strict=True):
-                scores[first + text[a]], evidence[first + text[a]] = judge(term[a:b], weight[a:b])
+            runs = list(zip(*equal_runs(text), strict=True))
+            found = model.index.nearest_of_each([(term[a:b], weight[a:b]) for a, b in runs], NEIGHBOURS)
+            for (a, _), (near, cosines) in zip(runs, found, strict=True):
+                if len(near):
+                    scores[first + text[a]] = model.score(model.vote(near, cosines))
+                    evidence[first + text[a]] = [
+                        {"doc_id": int(model.ids[i]), "similarity": float(c), "toxic": int(model.toxic[i])}
+                        for i, c in zip(near[:3], cosines[:3], strict=True)]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float32()), ("toxic", pa.int32())]))
         return pa.array(scores, pa.float64()), pa.array((scores >= 0.5).astype(np.int32)), pa.array(evidence, kind)
 

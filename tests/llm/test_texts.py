@@ -222,6 +222,20 @@ def test_nearest_examples_are_exact():
             assert np.allclose(cosines, np.sort(dense @ query)[::-1][:10], atol=1e-5)
 
 
+def test_copy_of_a_toxic_example_is_found_without_a_known_insult(spark):
+    # Made-up texts: "grumblefoot" stands for an insult that many toxic examples share. Text 0, labelled
+    # toxic, has none of their words, and text 1 is its copy without a label.
+    rng = random.Random(3)
+    plain = [" ".join(f"word{rng.randrange(3000)}" for _ in range(40)) for _ in range(300)]
+    texts = [plain[0], plain[0], *(f"{text} grumblefoot" if i % 5 == 0 else text for i, text in enumerate(plain[1:]))]
+    labels = spark.createDataFrame([(0, 1), *((i, int("grumblefoot" in texts[i])) for i in range(2, len(texts)))],
+                                   "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    found = toxicity.score_toxicity(docs, toxicity.learn(spark, docs, labels)).where("row.doc_id = 1").first().found
+    assert found.predicted == 1
+    assert found.evidence[0].doc_id == 0 and abs(found.evidence[0].similarity - 1) < 1e-5
+
+
 def test_odd_rows_are_scored(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([(4, 1), (7, 0), (None, 1), (8, None)], "doc_id long, toxic int")
