@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .columns import from_texts
-from .samples import bounded_sample, fold
+from .samples import even_sample, fold
 from .words import slices, text_buffers
 
 #: n-grams are hashed to this many places.
@@ -107,8 +107,9 @@ def _bits(texts: pa.Array):
 
 
 def learn(examples: DataFrame, most: int = EXAMPLES) -> LanguageModel:
-    """Learn from rows (doc_id, text, lang) with a language, at most `most` of them."""
-    chosen = bounded_sample(examples.where("lang is not null and text is not null").select("doc_id", "lang"), most)
+    """Learn from rows (doc_id, text, lang) with a language, at most `most` of them, evenly from each language."""
+    labelled = examples.where("lang is not null and text is not null").select("doc_id", "lang")
+    chosen = even_sample(labelled, most, "lang")
     rows = examples.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"])
     found = from_texts(rows, ["doc_id", "lang"], "bits binary", lambda: _bits).select("row.*", "found.bits")
     got = sorted((r.doc_id or 0, r.lang, bytes(r.bits)) for r in found.collect())

@@ -209,6 +209,12 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     assert counts[0, 1] < 0.05 * (counts[0, 1] + counts[0, 0])
 
 
+def test_rare_language_is_learnt(spark):
+    texts = ["the house by the river"] * 3000 + ["das Haus am Fluss"] * 6
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 3000, "en").otherwise("de"))
+    assert languages.learn(docs, most=60).languages == ["de", "en"]
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(7)
     dense = np.where(rng.random((1500, 30)) < 0.1, rng.random((1500, 30)), 0).astype(np.float32)
