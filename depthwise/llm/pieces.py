@@ -97,12 +97,13 @@ class PieceEncoder:
 
     `encode` gets UTF-8 bytes, and start and end of some pieces in them, and returns the ids of all pieces
     one after the other and how many each has. `special` has texts that are ids of their own wherever they
-    occur. At most `remember` pieces are kept in memory; then the memory starts afresh.
+    occur. At most `remember` pieces are kept in memory; then the memory starts afresh. `split` finds where
+    pieces begin.
     """
 
     def __init__(self, encode: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                 special: dict[str, int], remember: int = 1_000_000):
-        self._encode, self._remember = encode, remember
+                 special: dict[str, int], remember: int = 1_000_000, split: Callable[..., np.ndarray] = piece_starts):
+        self._encode, self._remember, self._split = encode, remember, split
         self._special = {text.encode(): i for text, i in special.items()}
         self._forget()
 
@@ -150,7 +151,7 @@ class PieceEncoder:
         for a, b in slices(offsets):
             part, own = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
             borders, whole = self._borders(part, own)
-            starts = piece_starts(part, borders, whole)
+            starts = self._split(part, borders, whole)
             ends = np.append(starts[1:], len(part)) if len(starts) else starts
             powers, inverses = _powers_up_to(len(part) + 1)
             sums = np.zeros(len(part) + 1, dtype=np.uint64)

@@ -34,13 +34,17 @@ ORC_OPTIONS = {
 }
 
 
-def library_encoder(source: str) -> PieceEncoder:
-    """Ids as the tokenizers library gives them; it encodes each distinct piece of the texts once."""
+def library_encoder(source: str, special_ids: bool = True) -> PieceEncoder:
+    """Ids as the tokenizers library gives them; it encodes each distinct piece of the texts once.
+
+    Without `special_ids`, special tokens that stand in a text are plain text.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not special_ids
 
     def encode(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -55,7 +59,7 @@ def library_encoder(source: str) -> PieceEncoder:
         return np.concatenate(ids), np.concatenate(counts)
 
     special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
-    return PieceEncoder(encode, special)
+    return PieceEncoder(encode, special if special_ids else {})
 
 
 def _ended_ids(source: Broadcast):
