@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
@@ -33,12 +33,16 @@ from ..session import work_dir
 from .byte_pairs import _byte_of, default_vocabulary, read_vocabulary
 from .columns import PART_BYTES, from_texts
 from .pieces import PieceEncoder
-from .token_files import library_encoder
-from .words import equal_runs, slices, text_buffers
+from .token_files import library_pieces
+from .words import slices, text_buffers
 
 #: A group with more links than this is counted by its distinct ids.
-LARGE_GROUP = 256
+LARGE_GROUP = 1 << 16
 SPACE = 0x20
+#: Stands for a piece that its tokens don't reproduce.
+LOST = -1
+
+Encode = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 class TokenBytes:
@@ -55,15 +59,35 @@ class TokenBytes:
         return self._bytes[np.arange(length.sum()) + np.repeat(self._first[ids] - before, length)].tobytes()
 
 
+def _reproducing(encode: Encode, tokens: TokenBytes) -> Encode:
+    """Like `encode`, but a piece whose bytes aren't those of its tokens has the id `LOST`."""
+
+    def checked(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = encode(data, starts, ends)
+        raw, joined = data.tobytes(), tokens.joined(ids)
+        stops = np.append(0, np.cumsum(tokens.length[ids]))[np.append(0, np.cumsum(counts))]
+        lost = np.array([joined[a:b] != raw[c:d] for a, b, c, d in zip(
+            stops[:-1].tolist(), stops[1:].tolist(), starts.tolist(), ends.tolist(), strict=True)], dtype=bool)
+        if lost.any():
+            kept = ~np.repeat(lost, counts)
+            counts = np.where(lost, 0, counts)
+            ids = np.insert(ids[kept], np.cumsum(counts)[lost], LOST)
+            counts = counts + lost
+        return ids, counts
+
+    return checked
+
+
 def byte_level(source: str) -> tuple[PieceEncoder, TokenBytes]:
     """A byte-level vocabulary from its JSON file; special tokens in a text are plain text."""
     from tokenizers import Tokenizer
 
     vocab, byte_of = Tokenizer.from_str(source).get_vocab(), _byte_of()
-    tokens = [b""] * (1 + max(vocab.values()))
+    names = [""] * (1 + max(vocab.values()))
     for name, i in vocab.items():
-        tokens[i] = bytes(byte_of.get(c, 0) for c in name)
-    return library_encoder(source, special_ids=False), TokenBytes(tokens)
+        names[i] = name
+    tokens = TokenBytes([bytes(byte_of.get(c, 0) for c in name) for name in names])
+    return PieceEncoder(_reproducing(library_pieces(source, special_ids=False), tokens), {}), tokens
 
 
 def _space_starts(data: np.ndarray, borders: np.ndarray, whole: np.ndarray | None = None) -> np.ndarray:
@@ -93,9 +117,9 @@ def sentence_pieces(model: bytes) -> tuple[PieceEncoder, TokenBytes]:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.int64, counts.sum()), counts
 
-    tokens = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
-              for i, name in enumerate(names)]
-    return PieceEncoder(encode, {}, split=_space_starts), TokenBytes(tokens)
+    tokens = TokenBytes([bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
+                         for i, name in enumerate(names)])
+    return PieceEncoder(_reproducing(encode, tokens), {}, split=_space_starts), tokens
 
 
 def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
@@ -113,10 +137,13 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
         first, last, step = first[open_], last[open_], step[open_]
         at = (first + last - 1) // 2 + np.where(step % 2, step + 1, -step) // 2
         found = b_ends[np.searchsorted(b_ends, a_ends[at])] == a_ends[at]
-        cut, on = at[found], ~found
-        shared[cut] = True
-        first, last, step = (np.concatenate(x) for x in (
-            (first[on], first[found], cut + 1), (last[on], cut, last[found]), (step[on] + 1, 0 * cut, 0 * cut)))
+        shared[at[found]] = True
+        # Both sides of a cut take the stretch's place, so stretches stay in order and lookups close together.
+        of = np.repeat(np.arange(len(at)), 1 + found)
+        right = np.append(False, of[1:] == of[:-1])[: len(of)]
+        left = np.append(right[1:], False)[: len(of)]
+        first, last = np.where(right, at[of] + 1, first[of]), np.where(left, at[of], last[of])
+        step = np.where(left | right, 0, step[of] + 1)
     return np.flatnonzero(shared)
 
 
@@ -141,25 +168,18 @@ class Aligner:
         self._b, self.b_bytes = sentence_pieces(piece_model)
 
     def __call__(self, texts: pa.Array) -> Alignment:
-        texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts).cast(pa.large_string())
-        texts = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
-        data, offsets = text_buffers(texts)
-        raw = data[offsets[0] : offsets[-1]].tobytes()
-        sides = []
-        reproduced = np.ones(len(texts), dtype=bool)
-        for encode, tokens in ((self._a, self.a_bytes), (self._b, self.b_bytes)):
-            ids, of = encode(texts)
-            ends = np.append(0, np.cumsum(tokens.length[ids]))
-            joined, at = tokens.joined(ids), ends[of]
-            if joined != raw or (at != offsets - offsets[0]).any():
-                own = offsets - offsets[0]
-                reproduced &= [joined[c:d] == raw[e:f] for c, d, e, f in zip(at[:-1], at[1:], own[:-1], own[1:], strict=True)]
-            sides.append((ids, of))
+        space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+        texts = pc.binary_join_element_wise(space, texts.cast(pa.large_string()), nothing)
+        reproduced = np.diff(text_buffers(texts)[1]) > len(" ")
+        sides = [(*self._a(texts), self.a_bytes), (*self._b(texts), self.b_bytes)]
+        for ids, offsets, _ in sides:
+            reproduced[np.searchsorted(offsets, np.flatnonzero(ids == LOST), side="right") - 1] = False
         found = []
-        for (ids, of), tokens in zip(sides, (self.a_bytes, self.b_bytes), strict=True):
-            count = np.diff(of)
-            ids = ids[np.repeat(reproduced, count)]
-            found += [ids, np.append(0, np.cumsum(count * reproduced)), np.cumsum(tokens.length[ids])]
+        for ids, offsets, tokens in sides:
+            if not reproduced.all():
+                count = np.diff(offsets)
+                ids, offsets = ids[np.repeat(reproduced, count)], np.append(0, np.cumsum(count * reproduced))
+            found += [ids, offsets, np.cumsum(tokens.length[ids])]
         a, a_offsets, a_stops, b, b_offsets, b_stops = found
         a_ends = shared_ends(a_stops, b_stops)
         b_ends = np.searchsorted(b_stops, a_stops[a_ends]) + 1
@@ -209,45 +229,48 @@ def _links(found: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     a_first, b_first = np.append(0, found.a_ends)[:-1], np.append(0, found.b_ends)[:-1]
     a_size, b_size = found.a_ends - a_first, found.b_ends - b_first
     text = np.repeat(np.arange(len(found.offsets) - 1), np.diff(found.offsets))
+    a_ids, b_ids = 1 + int(found.a.max(initial=0)), 1 + int(found.b.max(initial=0))
+
+    def keys(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (text * a_ids + a) * b_ids + b
+
     links = a_size * b_size
     few = np.flatnonzero(links <= LARGE_GROUP)
     group, count = np.repeat(few, links[few]), links[few]
     inside = np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count)
-    a = found.a[a_first[group] + inside // b_size[group]].astype(np.int64)
-    texts, pairs = [text[group]], [a << 32 | found.b[b_first[group] + inside % b_size[group]]]
-    times = [np.ones(len(group), np.int64)]
+    a, b = np.divmod(inside, b_size[group])
+    key, times = np.unique(keys(text[group], found.a[a_first[group] + a], found.b[b_first[group] + b]), return_counts=True)
     for g in np.flatnonzero(links > LARGE_GROUP):
         a, a_times = np.unique(found.a[a_first[g] : found.a_ends[g]], return_counts=True)
         b, b_times = np.unique(found.b[b_first[g] : found.b_ends[g]], return_counts=True)
-        pairs.append((a.astype(np.int64)[:, None] << 32 | b).ravel())
-        times.append((a_times[:, None] * b_times).ravel())
-        texts.append(np.full(len(pairs[-1]), text[g]))
-    text, pair, times = map(np.concatenate, (texts, pairs, times))
-    order = np.lexsort((pair, text))
-    text, pair = text[order], pair[order]
-    new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1]))[: len(text)])
-    return text[new], pair[new], np.add.reduceat(times[order], new) if len(new) else times
+        key = np.append(key, keys(text[g], a[:, None], b))
+        key, place = np.unique(key, return_inverse=True)
+        times = np.bincount(place, np.append(times, a_times[:, None] * b_times)).astype(np.int64)
+    key, b = np.divmod(key, b_ids)
+    text, a = np.divmod(key, a_ids)
+    return text, a << 32 | b, times
+
+
+@cache
+def _decimals(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers below `size`, the first in the lowest byte, and how many they are."""
+    digits = np.array([str(i).encode() for i in range(size)], "S8")
+    return digits.view("<u8"), np.char.str_len(digits).astype(np.uint8)
 
 
 def _written(found: Alignment) -> list[str]:
     """SHA-256 of each text's groups, written as a1,a2|b1;a3|b2,b3 with decimal ids; '' without tokens."""
-    groups = np.arange(len(found.a_ends))
-    a_group = np.repeat(groups, np.diff(found.a_ends, prepend=0))
-    b_group = np.repeat(groups, np.diff(found.b_ends, prepend=0))
     # Each side's tokens stand behind those of the other side's groups before them.
-    a_at = np.arange(len(found.a)) + np.append(0, found.b_ends)[a_group]
-    b_at = np.arange(len(found.b)) + found.a_ends[b_group]
-    ids, after = np.empty(len(a_at) + len(b_at), np.int64), np.full(len(a_at) + len(b_at), ord(","), np.uint8)
+    a_at = np.arange(len(found.a)) + np.repeat(np.append(0, found.b_ends)[:-1], np.diff(found.a_ends, prepend=0))
+    b_at = np.arange(len(found.b)) + np.repeat(found.a_ends, np.diff(found.b_ends, prepend=0))
+    ids, after = np.empty(len(a_at) + len(b_at), np.int64), np.full(len(a_at) + len(b_at), ord(","), np.uint64)
     ids[a_at], ids[b_at] = found.a, found.b
     after[a_at[found.a_ends - 1]], after[b_at[found.b_ends - 1]] = ord("|"), ord(";")
-    digits = 1 + sum((ids >= 10**k).astype(np.int64) for k in range(1, len(str(ids.max(initial=0)))))
-    stops = np.cumsum(digits + 1)
-    out = np.empty(stops[-1] if len(stops) else 0, np.uint8)
-    out[stops - 1] = after
-    for k in range(digits.max(initial=0)):
-        some = digits > k
-        out[stops[some] - 2 - k] = ids[some] // 10**k % 10 + ord("0")
-    ends = np.append(0, stops)[found.a_offsets + found.b_offsets]
+    digits, length = _decimals(1 << int(ids.max(initial=1)).bit_length())
+    length = length[ids]
+    out = (digits[ids] | after << (np.uint64(8) * length)).view(np.uint8).reshape(-1, 8)
+    out = out[np.arange(8, dtype=np.uint8) <= length[:, None]]
+    ends = np.append(0, np.cumsum(length + np.int64(1)))[found.a_offsets + found.b_offsets].tolist()
     return [hashlib.sha256(out[a : b - 1]).hexdigest() if b > a else "" for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -34,8 +35,8 @@ ORC_OPTIONS = {
 }
 
 
-def library_encoder(source: str, special_ids: bool = True) -> PieceEncoder:
-    """Ids as the tokenizers library gives them; it encodes each distinct piece of the texts once.
+def library_pieces(source: str, special_ids: bool = True) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+    """Ids of pieces of texts as the tokenizers library gives them, and how many each piece has.
 
     Without `special_ids`, special tokens that stand in a text are plain text.
     """
@@ -58,8 +59,15 @@ def library_encoder(source: str, special_ids: bool = True) -> PieceEncoder:
             counts.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces)))
         return np.concatenate(ids), np.concatenate(counts)
 
-    special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
-    return PieceEncoder(encode, special if special_ids else {})
+    return encode
+
+
+def library_encoder(source: str) -> PieceEncoder:
+    """Ids as the tokenizers library gives them; it encodes each distinct piece of the texts once."""
+    from tokenizers import Tokenizer
+
+    special = {token.content: i for i, token in Tokenizer.from_str(source).get_added_tokens_decoder().items()}
+    return PieceEncoder(library_pieces(source), special)
 
 
 def _ended_ids(source: Broadcast):

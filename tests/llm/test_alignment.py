@@ -8,11 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from depthwise.llm.alignment import aligned_tokens, shared_ends, token_links
+from depthwise.llm.alignment import Aligner, aligned_tokens, shared_ends, token_links
 
 SCHEMA = "doc_id long, text string, row string, found int"
 ODD = ["", None, " ", "a", "a ", "  two  spaces\n\n\n", "<|endoftext|> and <s> stay text", "It's 12,345 o'clock!\t\r\n", "▁ is not a space",
@@ -75,6 +76,17 @@ def test_groups_and_no_documents(spark):
     assert token_links(spark, rows.limit(0)).count() == 0
 
 
+def test_part_of_a_column():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
+        align = Aligner(a.read(), b.read())
+    texts = pa.array(ODD * 3)
+    for first in range(0, 40, 3):
+        part = texts.slice(first, 9)
+        own, alone = align(part), align(pa.array(part.to_pylist()))
+        assert own.a.tolist() == alone.a.tolist() and own.b_ends.tolist() == alone.b_ends.tolist()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_shared_ends(seed):
     rng = np.random.default_rng(seed)
