@@ -64,6 +64,25 @@ def coverage_windows(blocks: DataFrame, length: int) -> DataFrame:
                     (F.col("_depth") / F.col("_n")).alias("mean")))
 
 
+def window_figures(blocks: DataFrame, length: int) -> DataFrame:
+    """Per window of ``length`` positions that shares some with a covered range: the number of these positions, and
+    the sum, the least and the greatest of their depths (``n_positions, depth, min_depth, max_depth``)."""
+    first, last = (F.floor(F.col(c) / length) for c in ("start", "end"))
+    pieces = blocks.select(*SAMPLE_KEYS, "start", "end", "coverage", F.explode(F.sequence(first, last)).alias("w"))
+    n = (F.least(F.col("end").cast("long"), (F.col("w") + 1) * length - 1)
+         - F.greatest(F.col("start").cast("long"), F.col("w") * length) + 1)
+    return (pieces.groupBy(*SAMPLE_KEYS, "w")
+            .agg(F.sum(n).alias("n_positions"), F.sum(F.col("coverage") * n).alias("depth"),
+                 F.min("coverage").alias("min_depth"), F.max("coverage").alias("max_depth")))
+
+
+def wider_windows(figures: DataFrame, times: int) -> DataFrame:
+    """The figures of windows that each join ``times`` of the given ones."""
+    return (figures.groupBy(*SAMPLE_KEYS, F.floor(F.col("w") / times).alias("w"))
+            .agg(F.sum("n_positions").alias("n_positions"), F.sum("depth").alias("depth"),
+                 F.min("min_depth").alias("min_depth"), F.max("max_depth").alias("max_depth")))
+
+
 def contig_ranges(aligned: DataFrame) -> DataFrame:
     """Per sample and contig: first and last covered position and the number of reads.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.contigs import positions
 from ..operators import coverage as cov
+from ..operators import smoothing
 from ..operators.reads import aligned_blocks as _aligned_blocks
 from ..operators.reads import depth_events as _depth_events
 from ..operators.reads import usable_reads
@@ -235,3 +236,26 @@ breaks AS (
 islands AS (SELECT *, sum(b) OVER (PARTITION BY sample_id, contigName ORDER BY s) AS i FROM breaks)"""], """
 SELECT sample_id, contigName, CAST(min(s) AS INTEGER) AS "start", CAST(max(e) AS INTEGER) AS "end", state
 FROM islands GROUP BY sample_id, contigName, i, state""")
+
+
+#: Window lengths of the zoom levels of depth, each a multiple of the one before.
+ZOOM_LENGTHS = (500, 2000, 8000, 32000, 128000, 512000, 2048000)
+
+DEPTH_ZOOM_LEVELS_SQL = R.with_ctes(R.COVERAGE + ["""pieces AS (
+  SELECT sample_id, contigName, l, w, coverage, least("end", w * l + l - 1) - greatest("start", w * l) + 1 AS n
+  FROM (SELECT *, unnest(range(CAST(floor("start" / l) AS BIGINT), CAST(floor("end" / l) AS BIGINT) + 1)) AS w
+        FROM blocks, (SELECT CAST(unnest({lengths}) AS BIGINT) AS l)))""".format(lengths=list(ZOOM_LENGTHS))], """
+SELECT sample_id, CAST(l AS INTEGER) AS window_length, contigName, CAST(w * l AS INTEGER) AS "start",
+       CAST(w * l + l - 1 AS INTEGER) AS "end", CAST(sum(n) AS BIGINT) AS n_positions,
+       CAST(sum(coverage * n) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS mean,
+       CAST(min(coverage) AS BIGINT) AS min_depth, CAST(max(coverage) AS BIGINT) AS max_depth
+FROM pieces GROUP BY sample_id, l, contigName, w""")
+
+#: What a change between low and normal costs, in positions whose label disagrees with their depth.
+CHANGE_PRICE = 50
+
+
+def smoothed_low_regions(spark: SparkSession, folder: str, threshold: int = LOW_THRESHOLD,
+                         price: int = CHANGE_PRICE) -> DataFrame:
+    """Per sample, regions of low depth without short interruptions and without short dips."""
+    return smoothing.smoothed_low_regions(blocks(tables(spark, folder)), threshold, price)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import summaries as S
+from ..operators.coverage import SAMPLE_KEYS, wider_windows, window_figures
 from ..operators.overlap import overlap_join
 from ..operators.pairs import with_duplicate_flags
 from ..operators.regions import common_regions
@@ -31,10 +32,10 @@ from ..sources import annotation as A
 from ..sources.tables import Tables
 from ..sources.text import gtf_records, malformed_gtf_lines, write_gtf
 from .annotation import LOW_SCORE, low_score_regions
-from .common import HIGH_THRESHOLD, LOW_THRESHOLD, low_merged, sample_count, tables
+from .common import HIGH_THRESHOLD, LOW_THRESHOLD, blocks, low_merged, sample_count, tables
 from .common import common_high as _common_high
 from .common import common_low as _common_low
-from .coverage import MIN_MAPQ, callable_regions
+from .coverage import MIN_MAPQ, ZOOM_LENGTHS, callable_regions
 from .genes import LOW_GENE_RATIO
 from .regions import low_regions_without_overlaps
 
@@ -169,3 +170,26 @@ def run_exon_coverage_summary(spark: SparkSession, folder: str, out_dir: str,
         summary = S.exon_summary_from_fragments(frags, exons, closed)
         return [*written, write_table(summary, os.path.join(out_dir, "exon_summary.csv"))]
 
+
+def run_depth_zoom_levels(spark: SparkSession, folder: str, path: str, lengths: tuple[int, ...] = ZOOM_LENGTHS) -> DataFrame:
+    """Store depth per window at several zoom levels as the table ``path``, and return it.
+
+    ``lengths`` ascend, each a multiple of the one before.  Only the first level is computed from the reads, each
+    other one from the stored level below it.  Rows are sorted within ``window_length`` folders, so a reader that
+    asks for a stretch of one level skips most of the table.
+    """
+    if any(b <= a or b % a for a, b in zip(lengths, lengths[1:])):
+        raise ValueError(f"each window length must be a multiple of the one before: {lengths}")
+    below = None
+    for length in lengths:
+        level = f"{path}/window_length={length}"
+        figures = window_figures(blocks(tables(spark, folder)), length) if below is None \
+            else wider_windows(spark.read.parquet(below[0]), length // below[1])
+        order = [*SAMPLE_KEYS, "w"]
+        figures.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(level)
+        below = level, length
+    start = F.col("w") * F.col("window_length")
+    return spark.read.parquet(path).select(
+        "sample_id", F.col("window_length").cast("int").alias("window_length"), "contigName", start.cast("int").alias("start"),
+        (start + F.col("window_length") - 1).cast("int").alias("end"), "n_positions",
+        (F.col("depth") / F.col("n_positions")).alias("mean"), "min_depth", "max_depth")

@@ -82,6 +82,8 @@ CASES = {
     "copy_number_regions": (baits.copy_number_regions, baits.COPY_NUMBER_REGIONS_SQL),
     "mark_duplicates": (pairs.mark_duplicates, pairs.MARK_DUPLICATES_SQL),
     "insert_size_metrics": (pairs.insert_size_metrics, pairs.INSERT_SIZE_METRICS_SQL),
+    "equal_depth_reads": (pairs.equal_depth_reads, pairs.EQUAL_DEPTH_READS_SQL),
+    "sample_depth_correlation": (baits.sample_depth_correlation, baits.SAMPLE_DEPTH_CORRELATION_SQL),
     "annotation_from_text": (annotation.annotation_from_text, annotation.ANNOTATION_FROM_TEXT_SQL),
 }
 
@@ -90,7 +92,8 @@ MEDIUM = ["coverage_blocks", "low_coverage_merged", "common_low_regions", "subje
           "low_mappability_overlap", "low_covered_genes", "bait_mean_depth", "uncovered_bait_regions",
           "target_depth_quantiles", "target_depth_thresholds", "file_load_audit", "contig_name_map",
           "gene_low_mappability_share", "on_target_rate", "gene_mean_depth", "interval_coverage", "callable_regions",
-          "copy_number_regions", "low_region_report", "mark_duplicates", "insert_size_metrics"]
+          "copy_number_regions", "low_region_report", "mark_duplicates", "insert_size_metrics",
+          "equal_depth_reads", "sample_depth_correlation"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
