@@ -193,3 +193,8 @@ def run_depth_zoom_levels(spark: SparkSession, folder: str, path: str, lengths:
         "sample_id", F.col("window_length").cast("int").alias("window_length"), "contigName", start.cast("int").alias("start"),
         (start + F.col("window_length") - 1).cast("int").alias("end"), "n_positions",
         (F.col("depth") / F.col("n_positions")).alias("mean"), "min_depth", "max_depth")
+
+
+def depth_zoom_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """All zoom levels of depth, from a table in the shared work folder."""
+    return run_depth_zoom_levels(spark, folder, work_dir(spark, "depth-zoom-levels"))

@@ -82,6 +82,7 @@ CASES = {
     "copy_number_regions": (baits.copy_number_regions, baits.COPY_NUMBER_REGIONS_SQL),
     "mark_duplicates": (pairs.mark_duplicates, pairs.MARK_DUPLICATES_SQL),
     "insert_size_metrics": (pairs.insert_size_metrics, pairs.INSERT_SIZE_METRICS_SQL),
+    "annotation_release_changes": (annotation.annotation_release_changes, annotation.ANNOTATION_RELEASE_CHANGES_SQL),
     "equal_depth_reads": (pairs.equal_depth_reads, pairs.EQUAL_DEPTH_READS_SQL),
     "sample_depth_correlation": (baits.sample_depth_correlation, baits.SAMPLE_DEPTH_CORRELATION_SQL),
     "annotation_from_text": (annotation.annotation_from_text, annotation.ANNOTATION_FROM_TEXT_SQL),
