@@ -255,23 +255,34 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int
     shared = spark.sparkContext.broadcast(hashes)
     found = (texts.select("text").mapInArrow(partial(_occurrences, shared), "term long, n long")
              .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    shared.destroy()
     n = np.zeros(len(hashes) + 1)
     n[found["term"].to_numpy()] = found["n"].to_numpy()
     vocabulary = Vocabulary(hashes, np.log(1 + (n[-1] + 1) / (n[:-1] + 1)) * np.where(marks, MARKING, 1.0))
     known_words = spark.sparkContext.broadcast(vocabulary)
     rows = from_texts(known, ["doc_id", "toxic"], "terms binary, weights binary",
-                      lambda: partial(_packed_vectors, known_words)).select("row.*", "found.*").collect()
-    return _fitted(vocabulary, sorted((r.doc_id, r.toxic, bytes(r.terms), bytes(r.weights)) for r in rows))
-
-
-def _fitted(vocabulary: Vocabulary, rows: list[tuple[int, int, bytes, bytes]]) -> ToxicityModel:
-    toxic = np.array([r[1] for r in rows], np.float32)
-    sizes = np.array([len(r[2]) // 4 for r in rows], np.int64)
-    plain = float(toxic[sizes == 0].mean()) if (sizes == 0).any() else float(toxic.mean()) if len(rows) else 0.0
-    term = np.frombuffer(b"".join(r[2] for r in rows), np.int32)
-    weight = np.frombuffer(b"".join(r[3] for r in rows), np.float32)
-    index = Neighbours(np.repeat(np.arange(len(rows)), sizes), term, weight, len(rows), max(1, len(vocabulary.terms)))
-    model = ToxicityModel(vocabulary, index, np.array([r[0] for r in rows], np.int64), toxic,
+                      lambda: partial(_packed_vectors, known_words)).select("row.*", "found.*").toArrow()
+    known_words.destroy()
+    return _fitted(vocabulary, rows.sort_by([("doc_id", "ascending"), ("terms", "ascending")]))
+
+
+def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a binary column one after the other, without a copy, and the length of each."""
+    values = column.combine_chunks().cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets or bytes(8), np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
+def _fitted(vocabulary: Vocabulary, rows: pa.Table) -> ToxicityModel:
+    """The model of examples (doc_id, toxic, terms, weights), whose vectors are packed as bytes."""
+    toxic = rows["toxic"].to_numpy().astype(np.float32)
+    term, sizes = _bytes_of(rows["terms"])
+    term, weight, sizes = term.view(np.int32), _bytes_of(rows["weights"])[0].view(np.float32), sizes // 4
+    plain = float(toxic[sizes == 0].mean()) if (sizes == 0).any() else float(toxic.mean()) if len(toxic) else 0.0
+    example = np.repeat(np.arange(len(toxic), dtype=np.int32), sizes)
+    index = Neighbours(example, term, weight, len(toxic), max(1, len(vocabulary.terms)))
+    model = ToxicityModel(vocabulary, index, rows["doc_id"].to_numpy().astype(np.int64), toxic,
                           (np.zeros(0), np.zeros(0)), plain)
     ends, some = np.cumsum(sizes), np.flatnonzero(sizes)
     vectors = [(term[ends[i] - sizes[i] : ends[i]], weight[ends[i] - sizes[i] : ends[i]]) for i in some]
