@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from .coverage import SAMPLE_KEYS
 from .reads import interval_events
 from .scan import SCAN_BIN_WIDTH, depth_blocks
@@ -28,6 +29,13 @@ _ANY = 1 << 60
 _LOW, _NORMAL = 0, 1
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared work folder: later steps use them several times and plan from there."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _cut(value: Column, low: Column, high: Column) -> Column:
     return F.greatest(low, F.least(high, value))
 
@@ -81,6 +89,7 @@ def smoothed_low_regions(blocks: DataFrame, threshold: int, price: int, bins: Se
     runs = depth_blocks(interval_events(blocks.withColumn("_w", F.when(low, 2).otherwise(1)), keys, "_w"), keys, scan_width)
     length = F.col("end").cast("long") - F.col("start") + 1
     runs = runs.where("coverage > 0").select(*keys, "start", "end", F.when(F.col("coverage") == 2, -length).otherwise(length).alias("add"))
+    runs = _stored(runs, "depth-runs")
     functions = runs.select(*keys, F.col("start").cast("long").alias("at"), "add", F.lit(-price).cast("long").alias("low"),
                             F.lit(price).cast("long").alias("high"))
     right = _from_the_right(functions, keys, bins).withColumnRenamed("at", "start")
@@ -88,7 +97,7 @@ def smoothed_low_regions(blocks: DataFrame, threshold: int, price: int, bins: Se
     dearer = F.col("add") + F.col("x")
     label = F.when(dearer >= price, _NORMAL).when(dearer < -price, _LOW) \
         .when(F.col("start") == F.col("first"), F.when(dearer < 0, _LOW).otherwise(_NORMAL))
-    runs = runs.join(right, [*keys, "start"]).join(first, keys).withColumn("label", label)
+    runs = _stored(runs.join(right, [*keys, "start"]).join(first, keys).withColumn("label", label), "labelled-runs")
     # The last run that decides is the one with the largest start. Two bits behind it hold its label.
     decided = F.when(F.col("label").isNotNull(), 2 * F.col("start").cast("long") + F.col("label"))
     runs = _running_max(runs, keys, decided, "last", scan_width)
