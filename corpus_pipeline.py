@@ -36,8 +36,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are left, with the token ids of their whole texts."""
-    return byte_pairs.encode(spark, docs, keep=[c for c in docs.columns if c != "text"]).select("row.*", "found.ids")
+    """The documents that are left, with the token ids of their whole texts in place of text and any column `ids`."""
+    keep = [c for c in docs.columns if c.lower() not in ("text", "ids")]
+    return byte_pairs.encode(spark, docs, keep=keep).select("row.*", "found.ids")
 
 
 STAGES = [
