@@ -43,17 +43,41 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def without_dots(path: Column) -> Column:
+    """The path with its `.` and `..` steps carried out."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    up = F.slice(steps, 2, F.size(steps))
+    walked = F.aggregate(up, F.array().cast("array<string>"), lambda done, step: F.when(step == ".", done)
+                         .when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+                         .otherwise(F.concat(done, F.array(step))))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(walked, "/"))).otherwise(path)
+
+
 def address_of(url: Column) -> Column:
-    """The address without its scheme, fragment and `utm_` parameters."""
+    """The address without its scheme, fragment, `utm_` parameters and `.` or `..` steps."""
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
     kept = F.array_join(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.startswith("utm_")), "&")
-    return F.concat(host_of(url), path_of(url), F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(F.lit("")))
+    return F.concat(host_of(url), without_dots(path_of(url)),
+                    F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(F.lit("")))
+
+
+def target_of(page: Column, link: Column) -> Column:
+    """The full url that a link in the html of `page` leads to; null if it leads to no web address."""
+    link = F.regexp_replace(link, "(?i)&(?:amp|#38|#x26);", "&")
+    site, path = F.concat(F.lit("http://"), host_of(page)), path_of(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "(?s)^(.*/)", 1))
+    return (F.when(link.rlike("(?i)^https?://"), link)
+            .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | link.startswith("#"), None)
+            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .when(link.startswith("?"), F.concat(site, path, link))
+            .otherwise(F.concat(site, folder, link)))
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs of equivalent addresses (a, b) that the pages' canonical links and redirects state.
 
-    Targets may be absolute, or start with `//` or `/`; others are left out.
+    Relative targets are resolved against the page's own url.
     """
     tag = r"""(?is)<(?:link|meta)\s[^>]*>"""
     # A substring test is much cheaper than the expression, and most pages have neither tag.
@@ -65,9 +89,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     refresh = F.when(F.col("tag").rlike(r"""(?i)\shttp-equiv\s*=\s*["']?refresh\b"""),
                      F.regexp_extract("tag", r"""(?i);\s*url\s*=\s*["']?([^"'\s>]+)""", 1))
     targets = tags.select("url", F.coalesce(canonical, refresh).alias("to")).where("to != ''")
-    full = (F.when(F.col("to").contains("://"), F.col("to"))
-            .when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
-            .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), "to")))
+    full = target_of(F.col("url"), F.col("to"))
     return targets.select(address_of(F.col("url")).alias("a"), address_of(full).alias("b")).where("b is not null")
 
 
@@ -111,8 +133,10 @@ def judge(spark: SparkSession, pages: DataFrame, rules: list[tuple[str, str, str
     # 'allow' sorts before 'block', so the smallest decision of a component gives allowing precedence.
     decided = (placed.where("rule is not null").groupBy(same.alias("same"))
                .agg(F.min("rule_verdict").alias("shared")))
-    return (placed.withColumn("same", F.when(F.col("rule").isNull() & (F.col("host") != ""), same))
-            .join(decided, "same", "left")
+    # Only pages without a rule look for a shared decision. The others are spread, as one key can't hold them all.
+    asks = F.col("rule").isNull() & (F.col("host") != "")
+    return (placed.withColumn("same", same).withColumn("_spread", F.when(asks, 0).otherwise(F.xxhash64("page_id").bitwiseOR(F.lit(1))))
+            .join(decided.withColumn("_spread", F.lit(0).cast("long")), ["same", "_spread"], "left")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("rule_verdict", "shared", F.lit("allow")).alias("verdict")))
 
