@@ -7,7 +7,8 @@ with which everything fits, so the shards come out nearly equal.
 The packing itself handles a bounded number of items, however large the input: a group of equal texts that
 is larger than a bundle is an item of its own, and all smaller groups are gathered into bundles by the hash
 of their text. Only a group that is larger than a whole shard is divided, since no packing could hold it and
-keep the shards equal; every other group stays in one shard.
+keep the shards equal: it fills whole shards, and what is left of it stays together. Every other group stays in
+one shard.
 """
 
 from __future__ import annotations
@@ -80,14 +81,27 @@ def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[int]:
 
 
 def pack_into(sizes: Sequence[int], shards: int) -> list[int]:
-    """Shard of each item with the smallest capacity (to a thousandth) that needs no more than `shards`."""
+    """Shard of each item with the smallest capacity found that needs no more than `shards`.
+
+    What the capacity has too much adds up in the last shard, so the more shards, the closer it is looked for.
+    """
     if not sizes:
         return []
     low = max(max(sizes), -(-sum(sizes) // shards))
     packed, step = best_fit_decreasing(sizes, low), max(1, low // 1000)
+    if max(packed) < shards:
+        return packed
+    high = low
     while max(packed) >= shards:
-        low += step
-        packed = best_fit_decreasing(sizes, low)
+        low, high = high, high + step
+        packed = best_fit_decreasing(sizes, high)
+    while high - low > max(1, low // (200 * shards)):
+        middle = (low + high) // 2
+        closer = best_fit_decreasing(sizes, middle)
+        if max(closer) < shards:
+            packed, high = closer, middle
+        else:
+            low = middle
     return packed
 
 
@@ -105,12 +119,10 @@ def assign_shards(spark: SparkSession, docs: DataFrame, shards: int = 40) -> Dat
     bundle = total // bundles + 1
     # Each of these groups has more than a `bundles`-th of all bytes, so there are fewer of them than bundles.
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes")).where(F.col("bytes") >= bundle).collect()
-    first, own, unit_of = bundles, [], {}
+    first, own = bundles, []
     for group, size in groups:
         parts = -(-size // bundle)
         own.append((group, first, parts))
-        if size <= total // shards:
-            unit_of.update(dict.fromkeys(range(first, first + parts), first))
         first += parts
     own_items = F.broadcast(spark.createDataFrame(own, "group long, first int, parts int"))
     items = rows.join(own_items, "group", "left").select(
@@ -118,14 +130,22 @@ def assign_shards(spark: SparkSession, docs: DataFrame, shards: int = 40) -> Dat
         F.coalesce(F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("parts")),
                    F.pmod(F.col("group"), F.lit(bundles))).cast("int").alias("item"))
     counted = sorted(items.groupBy("item").agg(F.sum("size"), F.count(F.lit(1))).collect())
-    units: dict[int, int] = {}
-    for item, size, _ in counted:
-        units[unit_of.get(item, item)] = units.get(unit_of.get(item, item), 0) + size
+    sizes = {item: size for item, size, _ in counted}
+    unit_of = {item: item for item in sizes}
+    units = {item: size for item, size in sizes.items() if item < bundles}
+    for _, begin, parts in own:
+        unit = None
+        for item in range(begin, begin + parts):
+            if item in sizes:
+                if unit is None or units[unit] + sizes[item] > total // shards:
+                    unit = item
+                unit_of[item] = unit
+                units[unit] = units.get(unit, 0) + sizes[item]
     packed = dict(zip(units, pack_into(list(units.values()), shards), strict=True))
     filled: dict[int, int] = {}
     placed = []
     for item, _, count in counted:
-        shard = packed[unit_of.get(item, item)]
+        shard = packed[unit_of[item]]
         placed.append((item, shard, filled.get(shard, 0)))
         filled[shard] = filled.get(shard, 0) + count
     places = F.broadcast(spark.createDataFrame(placed, "item int, shard int, first_slot long"))

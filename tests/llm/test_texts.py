@@ -176,6 +176,39 @@ def test_verdicts_follow_rules_and_aliases(spark):
         9: ("c.org", "", None, "allow")}
 
 
+def test_relative_targets_are_resolved(spark):
+    page = "http://A.org/x/y.html?id=1"
+    wanted = {"z": "a.org/x/z", "../z/": "a.org/z/", "./": "a.org/x/", "../../..": "a.org/", "?id=2&amp;n=3": "a.org/x/y.html?id=2&n=3",
+              "/q?a=1&#38;b=2": "a.org/q?a=1&b=2", "//B.org/./k": "b.org/k", "https://c.org/a/../b?u=../c": "c.org/b?u=../c",
+              "/go?to=http://d.org/": "a.org/go?to=http://d.org/", "mailto:someone@a.org": None, "#part": None}
+    rows = spark.createDataFrame([(page, link) for link in wanted], "page string, link string")
+    found = rows.select("link", url_verdicts.address_of(url_verdicts.target_of(F.col("page"), F.col("link"))).alias("to"))
+    # Without a web address there is no target, and so an empty address.
+    assert {r.link: r.to or None for r in found.collect()} == wanted
+
+
+def test_verdict_of_a_relative_alias(spark):
+    pages = [(1, "http://b.org/a/x?p=1&q=2", '<link rel="canonical" href="../blocked">'),
+             (2, "http://b.org/start", '<meta http-equiv="refresh" content="0; url=a/x?p=1&amp;q=2">'),
+             (3, "http://b.org/blocked", None), (4, "http://b.org/other", None)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_verdicts.judge(spark, rows, [("b.org", "/blocked", "block")]).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
+def test_group_larger_than_a_shard_fills_whole_shards(spark):
+    texts = [*(f"text number {i} " * (1 + i % 40) for i in range(6000)), *["a text that many rows share " * 20] * 1200]
+    rows = shards.assign_shards(spark, documents(spark, texts), 40).collect()
+    sizes, homes = defaultdict(int), set()
+    for r in rows:
+        sizes[r.shard] += r.size
+        if r.doc_id >= 6000:
+            homes.add(r.shard)
+    shared = sum(r.size for r in rows if r.doc_id >= 6000)
+    assert shared > 3 * sum(sizes.values()) / 40 and len(homes) <= shared * 40 / sum(sizes.values()) + 2
+    assert len(rows) == len(texts) and max(sizes.values()) < 1.03 * min(sizes.values())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [*varied(6, 3000), *["same"] * 500, None, ""]
     rows = shards.assign_shards(spark, documents(spark, texts), 8).collect()
