@@ -43,6 +43,8 @@ BEGINNINGS = (4, 5, 6, 8)
 #: Terms in the matrix of the index, and texts that are multiplied with it at a time.
 FREQUENT = 512
 BATCH = 64
+#: Bytes of text whose terms are looked up at a time, as they take much more memory than the text.
+LOOKED_UP = 1 << 18
 #: The best of each block of examples bound the similarity that a neighbour has at least.
 BLOCK = 128
 EVIDENCE = "array<struct<doc_id:long,similarity:float,toxic:int>>"
@@ -53,7 +55,7 @@ def _terms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndar
 
     Hashes of words are even, those of beginnings are odd.
     """
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, LOOKED_UP):
         words = Words(data, offsets[a : b + 1], ALPHANUMERIC)
         text = np.repeat(np.arange(b - a), np.diff(words.first))
         length = words.ends - words.starts
@@ -105,28 +107,19 @@ class Neighbours:
     """Inverted index of unit vectors, with a matrix for the most frequent terms."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray, examples: int, terms: int):
-        order = np.argsort(term, kind="stable")
-        self._example, self._weight = example[order].astype(np.int32), weight[order].astype(np.float32)
-        self._begin = np.searchsorted(term[order], np.arange(terms + 1))
         self._places = -(-examples // BLOCK) * BLOCK
-        frequent = np.argsort(-np.diff(self._begin), kind="stable")[:FREQUENT]
+        frequent = np.argsort(-np.bincount(term, minlength=terms), kind="stable")[:FREQUENT]
         self._row = np.full(terms, -1, np.int32)
         self._row[frequent] = np.arange(len(frequent))
-        self._matrix = self._rows()
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "_matrix"}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self._matrix = self._rows()
-
-    def _rows(self) -> np.ndarray:
-        matrix = np.zeros((min(FREQUENT, len(self._row)), self._places), np.float32)
-        for term in np.flatnonzero(self._row >= 0):
-            own = slice(self._begin[term], self._begin[term + 1])
-            matrix[self._row[term], self._example[own]] = self._weight[own]
-        return matrix
+        self._matrix = np.zeros((len(frequent), self._places), np.float32)
+        row = self._row[term]
+        often = row >= 0
+        self._matrix[row[often], example[often]] = weight[often]
+        # Terms of the matrix need no lists, which would be the longest ones.
+        rare = np.flatnonzero(~often)
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self._example, self._weight = example[rare].astype(np.int32), weight[rare].astype(np.float32)
+        self._begin = np.searchsorted(term[rare], np.arange(terms + 1))
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the k highest cosines above 0, and the cosines; of equal ones the first examples."""
