@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.coverage import coverage_blocks
+from ..operators.coverage import coverage_blocks, interval_blocks
 from ..sinks.files import write_table
 from . import statements as R
 from .common import tables
@@ -118,7 +118,8 @@ def interval_function_depth(spark: SparkSession, folder: str, contig: str = INTE
     """Covered positions, mean and largest depth of every sample in one interval named in SQL.
 
     The interval comes from the one-row table function and is joined with the
-    depth blocks; samples without reads there get zeros.
+    depth blocks; samples without reads there get zeros.  Depth is computed for
+    that interval only, so its contig and end reach the file scan.
     """
     t = tables(spark, folder)
     fn = register_interval(spark)
@@ -133,7 +134,7 @@ FROM (SELECT DISTINCT sample_id FROM {{alignments}}) s CROSS JOIN {fn}(:contig,
 LEFT JOIN {{depth}} b ON b.sample_id = s.sample_id AND b.contigName = g.contigName
   AND b.`start` <= g.`end` AND g.`start` <= b.`end`
 GROUP BY s.sample_id, g.contigName, g.`start`, g.`end`""", args={"contig": contig, "first": start, "last": end},
-                     alignments=t.alignments, depth=coverage_blocks(t.alignments))
+                     alignments=t.alignments, depth=interval_blocks(t.alignments, contig, start, end))
 
 
 INTERVAL_FUNCTION_DEPTH_SQL = R.with_ctes(R.COVERAGE + [f"""inside AS (
