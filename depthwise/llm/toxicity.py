@@ -254,9 +254,14 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int
     vocabulary = Vocabulary(hashes, np.log(1 + (n[-1] + 1) / (n[:-1] + 1)) * np.where(marks, MARKING, 1.0))
     known_words = spark.sparkContext.broadcast(vocabulary)
     rows = from_texts(known, ["doc_id", "toxic"], "terms binary, weights binary",
-                      lambda: partial(_packed_vectors, known_words)).select("row.*", "found.*").toArrow()
+                      lambda: partial(_packed_vectors, known_words)).select("row.*", "found.*").toArrow() \
+        .sort_by([("doc_id", "ascending"), ("terms", "ascending")])
     known_words.destroy()
-    return _fitted(vocabulary, rows.sort_by([("doc_id", "ascending"), ("terms", "ascending")]))
+    parts = _unpacked(rows)
+    # The driver holds the vectors once, and gives back what Arrow keeps for later.
+    del rows, found
+    pa.default_memory_pool().release_unused()
+    return _fitted(vocabulary, *parts)
 
 
 def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -267,16 +272,20 @@ def _bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
-def _fitted(vocabulary: Vocabulary, rows: pa.Table) -> ToxicityModel:
-    """The model of examples (doc_id, toxic, terms, weights), whose vectors are packed as bytes."""
-    toxic = rows["toxic"].to_numpy().astype(np.float32)
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, ...]:
+    """Ids and labels of examples (doc_id, toxic, terms, weights), all their terms and weights, and how many each has."""
     term, sizes = _bytes_of(rows["terms"])
-    term, weight, sizes = term.view(np.int32), _bytes_of(rows["weights"])[0].view(np.float32), sizes // 4
+    return (rows["doc_id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy().astype(np.float32),
+            term.view(np.int32), _bytes_of(rows["weights"])[0].view(np.float32), sizes // 4)
+
+
+def _fitted(vocabulary: Vocabulary, ids: np.ndarray, toxic: np.ndarray, term: np.ndarray, weight: np.ndarray,
+            sizes: np.ndarray) -> ToxicityModel:
+    """The model of examples whose vectors lie one after the other."""
     plain = float(toxic[sizes == 0].mean()) if (sizes == 0).any() else float(toxic.mean()) if len(toxic) else 0.0
     example = np.repeat(np.arange(len(toxic), dtype=np.int32), sizes)
     index = Neighbours(example, term, weight, len(toxic), max(1, len(vocabulary.terms)))
-    model = ToxicityModel(vocabulary, index, rows["doc_id"].to_numpy().astype(np.int64), toxic,
-                          (np.zeros(0), np.zeros(0)), plain)
+    model = ToxicityModel(vocabulary, index, ids, toxic, (np.zeros(0), np.zeros(0)), plain)
     ends, some = np.cumsum(sizes), np.flatnonzero(sizes)
     vectors = [(term[ends[i] - sizes[i] : ends[i]], weight[ends[i] - sizes[i] : ends[i]]) for i in some]
     votes, own = [], []
@@ -285,7 +294,7 @@ def _fitted(vocabulary: Vocabulary, rows: pa.Table) -> ToxicityModel:
             votes.append(model.vote(*near))
             own.append(toxic[i])
     curve = _monotone(np.array(votes), np.array(own))
-    return ToxicityModel(vocabulary, index, model.ids, toxic, curve, plain)
+    return ToxicityModel(vocabulary, index, ids, toxic, curve, plain)
 
 
 def _scorer(shared: Broadcast):
@@ -314,6 +323,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
     Null texts count as empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    pa.default_memory_pool().release_unused()
     return from_texts(docs, keep, f"score double, predicted int, evidence {EVIDENCE}", partial(_scorer, shared))
 
 
