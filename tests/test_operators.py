@@ -9,7 +9,7 @@ from depthwise.functions.cigar import aligned_stretches
 from depthwise.functions.contigs import normalize_contig
 from depthwise.operators.coverage import coverage_windows, high_blocks, low_blocks
 from depthwise.operators.overlap import overlap_join
-from depthwise.operators.reads import interval_events
+from depthwise.operators.reads import distinct_reads, interval_events
 from depthwise.operators.regions import common_regions, recurrent_regions
 from depthwise.operators.scan import depth_blocks, merge_adjacent, merge_overlapping
 from depthwise.operators.summaries import entirely_covered
@@ -151,6 +151,20 @@ def test_blocks_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1] == results[2]
 
 
+def test_reads_and_depth_changes_use_all_partitions(spark):
+    """Partitions that are small as compressed bytes are not joined: what a task holds would grow with them."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    reads = spark.range(100).selectExpr("id % 50 as read_id", "'a' as sample_id")
+    assert distinct_reads(reads, "sample_id").rdd.getNumPartitions() == partitions
+    assert distinct_reads(reads, "sample_id").count() == 50
+    ev = interval_events(intervals(spark, random_intervals(8)), ["contigName"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        assert depth_blocks(ev, ["contigName"], bin_width=16).rdd.getNumPartitions() == partitions
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_strict_thresholds(spark):
     b = spark.createDataFrame([("s", "chr1", 1, 5, 10), ("s", "chr1", 6, 9, 9), ("s", "chr1", 10, 12, 11)],
                               "sample_id string, contigName string, start int, end int, coverage long")
