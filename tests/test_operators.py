@@ -7,7 +7,7 @@ import pytest
 from depthwise.functions.attributes import extract_attribute
 from depthwise.functions.cigar import aligned_stretches
 from depthwise.functions.contigs import normalize_contig
-from depthwise.operators.coverage import coverage_windows, high_blocks, low_blocks
+from depthwise.operators.coverage import coverage_bases, coverage_windows, high_blocks, low_blocks
 from depthwise.operators.overlap import overlap_join
 from depthwise.operators.reads import distinct_reads, interval_events
 from depthwise.operators.regions import common_regions, recurrent_regions
@@ -165,6 +165,16 @@ def test_reads_and_depth_changes_use_all_partitions(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_bases_of_a_run_longer_than_an_array(spark):
+    """A gap between reads may be longer than one array can be."""
+    run = spark.createDataFrame([("a", "chr1", 1, 2**31 - 2, 0)], "sample_id string, " + IV + ", coverage long")
+    assert coverage_bases(run).limit(3).count() == 3
+    runs = spark.createDataFrame([("a", "chr1", 5, 17, 0), ("a", "chr1", 18, 18, 2)],
+                                 "sample_id string, " + IV + ", coverage long")
+    assert sorted((r.pos, r.coverage) for r in coverage_bases(runs, piece=4).collect()) == \
+        [(p, 0) for p in range(5, 18)] + [(18, 2)]
+
+
 def test_strict_thresholds(spark):
     b = spark.createDataFrame([("s", "chr1", 1, 5, 10), ("s", "chr1", 6, 9, 9), ("s", "chr1", 10, 12, 11)],
                               "sample_id string, contigName string, start int, end int, coverage long")
