@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,8 +70,14 @@ def library_encoder(source: str) -> PieceEncoder:
     return PieceEncoder(library_pieces(source), special)
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(source: str) -> PieceEncoder:
+    """The encoder of a vocabulary, set up once in each Python worker; later tasks know the pieces of earlier ones."""
+    return library_encoder(source)
+
+
 def _ended_ids(source: Broadcast):
-    encode = library_encoder(source.value)
+    encode = kept_encoder(source.value)
 
     def ids_of(texts: pa.Array):
         ids, offsets = encode(texts)

@@ -136,6 +136,15 @@ def test_encoding_equals_the_tokenizers_library_and_decodes(spark):
     assert byte_pairs.decode(pa.array(wanted), pairs).to_pylist() == [t or "" for t in texts]
 
 
+def test_tasks_of_a_worker_share_an_encoder():
+    with open(VOCABULARY, encoding="utf-8") as file:
+        source = file.read()
+    encode = token_files.kept_encoder(source)
+    first, again = encode(pa.array(["one two", "two"])), token_files.kept_encoder(source)(pa.array(["two", "one two"]))
+    assert token_files.kept_encoder(source) is encode
+    assert first[0].tolist() == again[0].tolist()[len(first[0]) - first[1][1]:] + again[0].tolist()[:again[1][1]]
+
+
 def test_token_files_hold_the_stream_of_ids(spark):
     from tokenizers import Tokenizer
 
