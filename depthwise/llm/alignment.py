@@ -29,7 +29,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import bound_batches, work_dir
 from .byte_pairs import _byte_of, default_vocabulary, read_vocabulary
 from .columns import PART_BYTES, from_texts
 from .pieces import PieceEncoder
@@ -277,27 +277,39 @@ def _written(found: Alignment) -> list[str]:
 FIGURES = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
 
 
+def _part(align: Aligner, number: int, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """One row for a part of the texts: figures of its documents, its pairs, and which document has which."""
+    links, counts, digests = [], [], []
+    # Tokens and groups take a hundred times the memory of their texts, so few are held at a time.
+    for first, last in slices(text_buffers(texts)[1]):
+        found = align(texts.slice(first, last - first))
+        text, pair, times = _links(found)
+        links.append((text + first, pair, times.astype(np.uint32)))
+        made = np.append(0, np.cumsum(np.diff(found.a_ends, prepend=0) * np.diff(found.b_ends, prepend=0)))
+        counts.append([np.diff(x) for x in (found.a_offsets, found.b_offsets, found.offsets, made[found.offsets])])
+        digests += _written(found)
+        del found
+    text, pair, times = map(np.concatenate, zip(*links, strict=True))
+    pairs, place = np.unique(pair, return_inverse=True)
+    begins = np.searchsorted(text, np.arange(len(texts) + 1))
+    docs = pa.StructArray.from_arrays([doc_ids, *(pa.array(np.concatenate(c)) for c in zip(*counts, strict=True)),
+                                       pa.array(digests, pa.string())], list(FIGURES))
+    wide = np.uint16 if len(pairs) <= 1 << 16 else np.uint32
+    row = {"part": pa.array([number]), "docs": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), docs),
+           "begins": pa.array([begins.astype(np.uint32).tobytes()]),
+           "places": pa.array([place.astype(wide).tobytes()]), "times": pa.array([times.tobytes()]),
+           "pairs": pa.array([pairs], pa.list_(pa.int64())),
+           "holders": pa.array([np.bincount(place, minlength=len(pairs))], pa.list_(pa.int64()))}
+    return pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
+
 def _parts(sources: tuple[Broadcast, Broadcast], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each part of the texts: figures of its documents, its pairs, and which document has which."""
+    """One row for each part of the texts, numbered over all tasks."""
     align, part = _aligner(*sources), TaskContext.get().partitionId() << 32
     for batch in batches:
         pa.default_memory_pool().release_unused()
         for a, b in slices(text_buffers(batch.column("text"))[1], PART_BYTES):
-            found = align(batch.column("text").slice(a, b - a))
-            text, pair, times = _links(found)
-            pairs, place = np.unique(pair, return_inverse=True)
-            begins = np.searchsorted(text, np.arange(b - a + 1))
-            links = np.append(0, np.cumsum(np.diff(found.a_ends, prepend=0) * np.diff(found.b_ends, prepend=0)))
-            counts = [np.diff(x) for x in (found.a_offsets, found.b_offsets, found.offsets, links[found.offsets])]
-            docs = pa.StructArray.from_arrays([batch.column("doc_id").slice(a, b - a), *map(pa.array, counts),
-                                               pa.array(_written(found), pa.string())], list(FIGURES))
-            wide = np.uint16 if len(pairs) <= 1 << 16 else np.uint32
-            row = {"part": pa.array([part]), "docs": pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), docs),
-                   "begins": pa.array([begins.astype(np.uint32).tobytes()]),
-                   "places": pa.array([place.astype(wide).tobytes()]), "times": pa.array([times.astype(np.uint32).tobytes()]),
-                   "pairs": pa.array([pairs], pa.list_(pa.int64())),
-                   "holders": pa.array([np.bincount(place, minlength=len(pairs))], pa.list_(pa.int64()))}
-            yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
+            yield _part(align, part, batch.column("doc_id").slice(a, b - a), batch.column("text").slice(a, b - a))
             part += 1
 
 
@@ -325,6 +337,7 @@ def token_links(spark: SparkSession, docs: DataFrame, vocabulary: str | None = N
     `groups_sha256` is a digest of the ids in their groups. `docs` has doc_id and text.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    bound_batches(spark)
     path = work_dir(spark, "aligned")
     docs.select("doc_id", "text").mapInArrow(
         partial(_parts, _sources(spark, vocabulary, pieces)),

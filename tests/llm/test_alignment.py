@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from depthwise.llm.alignment import Aligner, aligned_tokens, shared_ends, token_links
+from depthwise.llm.alignment import Aligner, _part, aligned_tokens, shared_ends, token_links
 
 SCHEMA = "doc_id long, text string, row string, found int"
 ODD = ["", None, " ", "a", "a ", "  two  spaces\n\n\n", "<|endoftext|> and <s> stay text", "It's 12,345 o'clock!\t\r\n", "▁ is not a space",
@@ -92,3 +93,20 @@ def test_shared_ends(seed):
     rng = np.random.default_rng(seed)
     a, b = (np.unique(np.append(rng.integers(1, 400, rng.integers(0, 300)), 400)) for _ in range(2))
     assert a[shared_ends(a, b)].tolist() == np.intersect1d(a, b).tolist()
+
+
+def test_memory_of_a_part_stays_small():
+    # Made up: words of random letters, which have many tokens and pairs.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 9))) for _ in range(3_000)]
+    texts = pa.array([" ".join(rng.choices(words, k=2_000)) for _ in range(300)], pa.string())
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as source, open(f"{folder}/piece_bpe_32k.model", "rb") as model:
+        align = Aligner(source.read(), model.read())
+    _part(align, 0, pa.array(range(10)), texts.slice(0, 10))
+    tracemalloc.start()
+    row = _part(align, 7, pa.array(range(300)), texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert row.num_rows == 1 and len(row.column("docs")[0]) == 300
+    assert most < 40 * texts.nbytes, f"{most >> 20} MB for {texts.nbytes >> 20} MB of text"
