@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import bound_batches
 from .words import slices, text_buffers
 
 #: Bytes of text that are worked on at a time, as results can be larger than texts.
@@ -24,6 +25,7 @@ def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare
     `prepare` runs once in each task, so that what it sets up serves all of the task's texts. The two
     structs keep names apart, whatever columns `docs` has.
     """
+    bound_batches(docs.sparkSession)
     keep = list(docs.columns if keep is None else keep)
     kept = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     rows = docs.select(kept) if "text" in keep else docs.select(kept, "text")

@@ -29,6 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import bound_batches
 from .columns import from_texts
 from .samples import bounded_sample, fold
 from .words import ALPHANUMERIC, Words, equal_runs, mix, slices, text_buffers
@@ -221,6 +222,7 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame, examples: int
     The sample of labels is broadcast, so documents are read in place. How often terms occur is counted over
     all documents. Labels that are null, or contradict another one of the same document, are left out.
     """
+    bound_batches(spark)
     clear = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where("toxic = _most").drop("_most"))
     sample = F.broadcast(bounded_sample(clear, examples))
