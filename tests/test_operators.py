@@ -3,18 +3,22 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from depthwise.functions.attributes import extract_attribute
 from depthwise.functions.cigar import aligned_stretches
 from depthwise.functions.contigs import normalize_contig
 from depthwise.operators.coverage import coverage_bases, coverage_windows, high_blocks, low_blocks
 from depthwise.operators.overlap import overlap_join
-from depthwise.operators.reads import distinct_reads, interval_events
+from depthwise.operators.reads import distinct_reads, interval_events, usable_reads
 from depthwise.operators.regions import common_regions, recurrent_regions
 from depthwise.operators.scan import depth_blocks, merge_adjacent, merge_overlapping
 from depthwise.operators.summaries import entirely_covered
 from depthwise.sinks.files import sorted_regions
 from depthwise.sources.annotation import baits
+from depthwise.sources.tables import Tables
+
+from .helpers import RowTables, read
 
 IV = "contigName string, start int, end int"
 
@@ -363,3 +367,22 @@ def test_stretches_equal_a_plain_walk_over_operations(spark):
     df = spark.createDataFrame(rows, "pos int, cigar string")
     for r in df.select("pos", "cigar", aligned_stretches().alias("s")).collect():
         assert [[x.start, x.end] for x in r.s] == walk(r.pos, r.cigar)
+
+
+# ------------------------------------------------------------ partitions
+
+def test_tasks_get_no_more_reads_when_the_table_grows(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr("depthwise.session.ROWS_PER_TASK", 50)
+    try:
+        for n in (100, 2_000):
+            folder = str(tmp_path / str(n))
+            RowTables(spark, alignments=[read(i, "s1", 1 + i, "10M") for i in range(n)]).alignments \
+                .write.parquet(f"{folder}/alignments.parquet")
+            reads = usable_reads(Tables(spark, folder).alignments)
+            sizes = [r["count"] for r in reads.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == n and max(sizes) < 100
+            assert int(spark.conf.get(setting)) == max(int(before), n // 50)
+    finally:
+        spark.conf.set(setting, before)
