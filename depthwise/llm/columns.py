@@ -43,5 +43,8 @@ def from_texts(docs: DataFrame, keep: Sequence[str] | None, schema: str, prepare
                 found = compute(text.slice(a, b - a))
                 yield pa.RecordBatch.from_arrays([row.slice(a, b - a), pa.StructArray.from_arrays(list(found), names)],
                                                  ["row", "found"])
+        # The worker process stays for later tasks, and shouldn't hold the last texts until then.
+        compute = batch = row = text = found = None
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType().add("row", rows.schema["row"].dataType).add("found", fields))
